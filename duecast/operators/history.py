@@ -293,3 +293,189 @@ def tier_decode(snap: DataFrame) -> DataFrame:
     """Round trip of the tier through its dummies: one decoded tier per (loan_id, month)."""
     wide = tier_dummies(snap.select("loan_id", "month", "overdue_tier"))
     return wide.select("loan_id", "month", decode_tier().alias("decoded_tier"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the views above return for label month 2021-01-01.
+# The tests compare each view with its statement.
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+SNAPSHOTS_CTE = (
+    "snap AS (SELECT DISTINCT ON (loan_id, month) loan_id, month, "
+    + _nan_null("principal")
+    + ", issue_ms, birth_ms, "
+    + ", ".join(_nan_null(c) for c in ("principal_overdue", "interest_overdue"))
+    + ", installments_overdue, days_overdue, "
+    + ", ".join(_nan_null(c) for c in ("principal_paid", "wallet", "provision"))
+    + ", beneficiary_type, business_sector, gender, governorate, overdue_tier FROM loan_snapshots)"
+)
+
+ACTIVE_HISTORY_CTE = (
+    SNAPSHOTS_CTE
+    + """,
+hist AS (
+  SELECT * FROM snap
+  WHERE month < DATE '2021-01-01'
+    AND month NOT IN (DATE '2019-09-01', DATE '2019-10-01', DATE '2019-11-01', DATE '2019-12-01')
+    AND loan_id IN (SELECT loan_id FROM snap WHERE month = DATE '2020-12-01'))"""
+)
+
+ACTIVE_HISTORY_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE}
+SELECT loan_id, month, DATE '2021-01-01' AS label_month, principal, issue_ms, birth_ms,
+       principal_overdue, interest_overdue, installments_overdue, days_overdue, principal_paid,
+       wallet, provision, beneficiary_type, business_sector, gender, governorate, overdue_tier
+FROM hist
+"""
+
+
+def _first(c: str, alias: str | None = None) -> str:
+    return f"arg_min({c}, month) FILTER (WHERE {c} IS NOT NULL) AS {alias or c}"
+
+
+def _last(c: str, alias: str) -> str:
+    return f"arg_max({c}, month) FILTER (WHERE {c} IS NOT NULL) AS {alias}"
+
+
+LOAN_PROFILE_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE}
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       {_first('principal')}, {_first('beneficiary_type')}, {_first('business_sector')},
+       {_first('gender')}, {_first('governorate')},
+       {_last('principal_overdue', 'last_principal_overdue')},
+       {_last('interest_overdue', 'last_interest_overdue')},
+       {_last('wallet', 'last_wallet')}, {_last('provision', 'last_provision')},
+       max(days_overdue) AS max_days_overdue, max(provision) AS max_provision
+FROM hist GROUP BY loan_id
+"""
+
+TENURE_AND_AGE_CTE = f"""{ACTIVE_HISTORY_CTE},
+firsts AS (SELECT loan_id, issue_ms AS first_issue_ms FROM (
+  SELECT loan_id, issue_ms, row_number() OVER (PARTITION BY loan_id ORDER BY month) AS rn FROM hist) WHERE rn = 1),
+births AS (SELECT loan_id, birth_ms FROM (
+  SELECT loan_id, birth_ms, row_number() OVER (PARTITION BY loan_id ORDER BY issue_ms DESC, month ASC) AS rn
+  FROM hist) WHERE rn = 1),
+tenure AS (
+  SELECT f.loan_id, DATE '2021-01-01' AS label_month, f.first_issue_ms,
+         CAST(trunc((1609452000000 - f.first_issue_ms) / 2592000000.0) AS BIGINT) AS loan_tenure,
+         CAST(trunc((1609452000000 - f.first_issue_ms) / 86400000.0) AS BIGINT) AS tenure_days,
+         CAST(trunc((f.first_issue_ms - b.birth_ms) / 31104000000.0) AS BIGINT) AS age_at_issue
+  FROM firsts f JOIN births b USING (loan_id))"""
+
+TENURE_AND_AGE_SQL = f"""
+WITH {TENURE_AND_AGE_CTE}
+SELECT *, CAST(CASE WHEN loan_tenure <= 2 THEN 1 ELSE 0 END AS INTEGER) AS is_new FROM tenure
+"""
+
+TENURE_FILTER_SQL = f"""
+WITH {TENURE_AND_AGE_CTE}
+SELECT *, CAST(CASE WHEN loan_tenure <= 2 THEN 1 ELSE 0 END AS INTEGER) AS is_new FROM tenure
+WHERE loan_tenure > 2
+"""
+
+MONTHS_SINCE_OVERDUE_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE}
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       CAST(COALESCE(datediff('month', max(month) FILTER (WHERE installments_overdue <> 0),
+                              DATE '2021-01-01') - 1, 50) AS BIGINT) AS months_since_last_overdue
+FROM hist GROUP BY loan_id
+"""
+
+NEVER_OVERDUE_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE},
+l AS (SELECT loan_id, max(month) FILTER (WHERE installments_overdue <> 0) AS last_overdue FROM hist GROUP BY loan_id)
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       CAST(CASE WHEN last_overdue IS NULL THEN 999
+                 ELSE datediff('month', last_overdue, DATE '2021-01-01') END AS BIGINT) AS months_since_last_overdue,
+       CAST(CASE WHEN last_overdue IS NULL THEN 1 ELSE 0 END AS INTEGER) AS never_overdue
+FROM l
+"""
+
+MONTHS_SINCE_PEAK_OVERDUE_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE},
+loans AS (SELECT loan_id, max(days_overdue) AS hi, min(days_overdue) AS lo FROM hist GROUP BY loan_id),
+peak AS (SELECT loan_id, month FROM (
+  SELECT loan_id, month, row_number() OVER (PARTITION BY loan_id ORDER BY days_overdue DESC, month ASC) AS rn
+  FROM hist WHERE days_overdue IS NOT NULL) WHERE rn = 1)
+SELECT l.loan_id, DATE '2021-01-01' AS label_month,
+       CAST(CASE WHEN l.hi IS NULL OR (l.hi = 0 AND l.lo = 0) THEN 50
+                 ELSE datediff('month', p.month, DATE '2021-01-01') - 1 END AS BIGINT) AS months_since_last_max_days
+FROM loans l LEFT JOIN peak p USING (loan_id)
+"""
+
+WALLET_RATIO_SQL = f"""
+WITH {ACTIVE_HISTORY_CTE},
+latest AS (SELECT loan_id, wallet, principal FROM (
+  SELECT loan_id, wallet, principal, row_number() OVER (PARTITION BY loan_id ORDER BY month DESC) AS rn FROM hist)
+  WHERE rn = 1)
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       CASE WHEN principal = 0 THEN NULL ELSE wallet / principal END AS wallet_ratio
+FROM latest
+"""
+
+TIER_AT_CUTOFF_SQL = f"""
+WITH {SNAPSHOTS_CTE}
+SELECT loan_id, DATE '2021-01-01' AS label_month, overdue_tier FROM snap WHERE month = DATE '2020-12-01'
+"""
+
+
+def _change_sql(c: str) -> str:
+    p, cur = f"p.{c}", f"COALESCE(c.{c}, p.{c})"
+    return (
+        f"CASE WHEN {p} IS NULL OR {cur} IS NULL OR ({p} = 0 AND {cur} = 0) THEN NULL "
+        f"WHEN {p} = 0 THEN 1.0 ELSE CAST({cur} AS DOUBLE) / {p} - 1 END AS {c}_change"
+    )
+
+
+MONTH_OVER_MONTH_CHANGE_SQL = f"""
+WITH {SNAPSHOTS_CTE},
+c AS (SELECT * FROM snap WHERE month = DATE '2020-12-01'),
+p AS (SELECT * FROM snap WHERE month = DATE '2020-11-01'),
+ch AS (SELECT c.loan_id, {', '.join(_change_sql(m) for m in BALANCE_MEASURES)}
+       FROM c LEFT JOIN p USING (loan_id))
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       {', '.join(f'COALESCE({m}_change, 0.0) AS {m}_change' for m in BALANCE_MEASURES)}
+FROM ch WHERE NOT ({' AND '.join(f'{m}_change IS NULL' for m in BALANCE_MEASURES)})
+"""
+
+BALANCE_VOLATILITY_SQL = f"""
+WITH {SNAPSHOTS_CTE},
+r AS (SELECT * FROM snap WHERE month IN (DATE '2020-10-01', DATE '2020-11-01', DATE '2020-12-01')
+      AND loan_id IN (SELECT loan_id FROM snap WHERE month = DATE '2020-12-01')),
+s AS (SELECT loan_id, {', '.join(f'stddev_samp(CAST({m} AS DOUBLE)) AS {m}_std' for m in BALANCE_MEASURES)}
+      FROM r GROUP BY loan_id)
+SELECT loan_id, DATE '2021-01-01' AS label_month, {', '.join(f'{m}_std' for m in BALANCE_MEASURES)}
+FROM s WHERE NOT ({' AND '.join(f'{m}_std IS NULL' for m in BALANCE_MEASURES)})
+"""
+
+COMPLETE_CASES_SQL = f"""
+WITH {SNAPSHOTS_CTE}
+SELECT * FROM snap
+WHERE wallet IS NOT NULL AND provision IS NOT NULL AND days_overdue IS NOT NULL
+  AND installments_overdue IS NOT NULL AND overdue_tier IS NOT NULL
+"""
+
+TIER_DECODE_SQL = f"""
+WITH {SNAPSHOTS_CTE}
+SELECT loan_id, month,
+       CASE WHEN overdue_tier IN ({', '.join("'" + t + "'" for t in TIER_LABELS)}) THEN overdue_tier END AS decoded_tier
+FROM snap
+"""
+
+MONTH_CALENDAR_SQL = """
+WITH m AS (SELECT DISTINCT month AS label_month FROM loan_snapshots)
+SELECT label_month,
+       CAST(label_month - INTERVAL 1 MONTH AS DATE) AS m_minus_1,
+       CAST(label_month - INTERVAL 3 MONTH AS DATE) AS m_minus_3,
+       CAST(label_month - INTERVAL 4 MONTH AS DATE) AS m_minus_4,
+       CAST(label_month + INTERVAL 1 MONTH AS DATE) AS m_plus_1,
+       CAST(datediff('day', DATE '1970-01-01', label_month) AS BIGINT) * 86400000 - 7200000 AS label_start_ms,
+       CAST(datediff('day', DATE '1970-01-01', CAST(label_month + INTERVAL 1 MONTH AS DATE)) AS BIGINT)
+         * 86400000 - 7200000 AS label_end_ms
+FROM m
+"""

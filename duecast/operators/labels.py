@@ -69,3 +69,80 @@ def scoring_population(active: DataFrame, inst_stats: DataFrame, profile: DataFr
     return out.where(has_due | overdue).select(
         *KEY, has_due.cast("int").alias("has_due_installment"), "last_principal_overdue"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables.
+
+ELIGIBLE_PRODUCTS_SQL = """
+SELECT loan_id, product_id FROM loans
+WHERE product_id IN (SELECT product_id FROM products WHERE is_seasonal = false)
+"""
+
+
+def payment_label_sql(month: str) -> str:
+    """The payment label of one label month, 'YYYY-MM-01'."""
+    m = f"DATE '{month}'"
+    nxt = f"CAST({m} + INTERVAL 1 MONTH AS DATE)"
+    return f"""
+WITH inst AS (SELECT DISTINCT ON (installment_id) * FROM installments),
+pay AS (SELECT DISTINCT ON (txn_id) loan_id, amount,
+               DATE '1970-01-01' + CAST((epoch_us(txn_ts) + 7200000000) // 86400000000 AS INTEGER) AS value_date
+        FROM loan_transactions WHERE lower(trim(txn_type)) = 'pay_installment'),
+due AS (SELECT loan_id, count(*) FILTER (WHERE paid_date IS NULL OR paid_date >= {nxt}) AS unpaid
+        FROM inst WHERE due_date >= {m} AND due_date < {nxt} GROUP BY loan_id),
+rs AS (SELECT DISTINCT loan_id FROM reschedule_events
+       WHERE kind = 'rescheduled' AND event_date >= {m} AND event_date < {nxt}),
+st AS (SELECT due.loan_id, CASE WHEN unpaid = 0 OR rs.loan_id IS NOT NULL THEN 'paid' ELSE 'unpaid' END AS due_status
+       FROM due LEFT JOIN rs USING (loan_id)),
+pw AS (SELECT loan_id, sum(amount) AS paid_amount FROM pay WHERE value_date >= {m} AND value_date < {nxt}
+       GROUP BY loan_id)
+SELECT COALESCE(st.loan_id, pw.loan_id) AS loan_id, {m} AS label_month, st.due_status, pw.paid_amount,
+       CAST(CASE WHEN pw.paid_amount IS NOT NULL THEN 0 WHEN st.due_status = 'paid' THEN 0 ELSE 1 END AS INTEGER) AS label
+FROM st FULL OUTER JOIN pw ON st.loan_id = pw.loan_id
+"""
+
+
+def label_attach_sql(month: str) -> str:
+    """The attached label of every active loan for one label month, 'YYYY-MM-01'."""
+    m = f"DATE '{month}'"
+    prev = f"CAST({m} - INTERVAL 1 MONTH AS DATE)"
+    return f"""
+WITH pl AS ({payment_label_sql(month)}),
+snap AS (SELECT DISTINCT ON (loan_id, month) loan_id, month, principal_overdue FROM loan_snapshots),
+active AS (SELECT loan_id FROM snap WHERE month = {prev}),
+hist AS (SELECT * FROM snap WHERE month < {m}
+         AND month NOT IN (DATE '2019-09-01', DATE '2019-10-01', DATE '2019-11-01', DATE '2019-12-01')
+         AND loan_id IN (SELECT loan_id FROM active)),
+lpo AS (SELECT loan_id, arg_max(principal_overdue, month) FILTER (WHERE principal_overdue IS NOT NULL) AS lpo
+        FROM hist GROUP BY loan_id),
+j AS (SELECT a.loan_id, pl.label,
+             CASE WHEN pl.label IS NOT NULL THEN pl.label
+                  WHEN lpo.lpo IS NULL OR lpo.lpo <> 0 THEN 1 END AS filled
+      FROM active a LEFT JOIN pl USING (loan_id) LEFT JOIN lpo USING (loan_id))
+SELECT loan_id, {m} AS label_month, CAST(filled AS INTEGER) AS label FROM j WHERE filled IS NOT NULL
+"""
+
+
+PAYMENT_LABEL_SQL = payment_label_sql("2021-01-01")
+LABEL_ATTACH_SQL = label_attach_sql("2021-01-01")
+STACKED_LABELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({label_attach_sql(m)})" for m in ("2021-01-01", "2021-02-01", "2021-03-01")
+)
+
+SCORING_POPULATION_SQL = """
+WITH inst AS (SELECT DISTINCT ON (installment_id) * FROM installments),
+snap AS (SELECT DISTINCT ON (loan_id, month) loan_id, month, principal_overdue FROM loan_snapshots),
+active AS (SELECT loan_id FROM snap WHERE month = DATE '2021-03-01'),
+hist AS (SELECT * FROM snap WHERE month < DATE '2021-04-01'
+         AND month NOT IN (DATE '2019-09-01', DATE '2019-10-01', DATE '2019-11-01', DATE '2019-12-01')
+         AND loan_id IN (SELECT loan_id FROM active)),
+lpo AS (SELECT loan_id, arg_max(principal_overdue, month) FILTER (WHERE principal_overdue IS NOT NULL) AS lpo
+        FROM hist GROUP BY loan_id),
+due AS (SELECT DISTINCT loan_id FROM inst WHERE due_date >= DATE '2021-04-01' AND due_date < DATE '2021-05-01')
+SELECT a.loan_id, DATE '2021-04-01' AS label_month,
+       CAST(CASE WHEN d.loan_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS has_due_installment,
+       lpo.lpo AS last_principal_overdue
+FROM active a LEFT JOIN due d USING (loan_id) LEFT JOIN lpo USING (loan_id)
+WHERE d.loan_id IS NOT NULL OR lpo.lpo IS NULL OR lpo.lpo <> 0
+"""

@@ -202,3 +202,85 @@ def ledger_window(txns: DataFrame, start, end, cfg: BookConfig = DEFAULT) -> Dat
         raise ValueError("start must be before end")
     ts = F.col("txn_ts")
     return txns.where((ts >= F.timestamp_millis(F.lit(lo))) & (ts < F.timestamp_millis(F.lit(hi))))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables for label month 2021-01-01.
+
+LOCAL_DATE_SQL = "DATE '1970-01-01' + CAST((epoch_us(txn_ts) + 7200000000) // 86400000000 AS INTEGER)"
+
+PAYMENTS_CTE = f"""pay AS (
+  SELECT DISTINCT ON (txn_id) txn_id, loan_id, installment_id, amount, txn_ts, {LOCAL_DATE_SQL} AS value_date
+  FROM loan_transactions WHERE lower(trim(txn_type)) = 'pay_installment'),
+active AS (SELECT DISTINCT loan_id FROM loan_snapshots WHERE month = DATE '2020-12-01')"""
+
+MONTHLY_PAYMENTS_CTE = f"""{PAYMENTS_CTE},
+mp AS (SELECT loan_id, CAST(date_trunc('month', value_date) AS DATE) AS value_month,
+              sum(amount) AS paid_amount, count(*) AS payment_count,
+              count(DISTINCT installment_id) AS installments_paid
+       FROM pay GROUP BY ALL)"""
+
+MONTHLY_PAYMENTS_SQL = f"""
+WITH {MONTHLY_PAYMENTS_CTE}
+SELECT * FROM mp
+"""
+
+
+def _month_pick(k: int, month: str) -> str:
+    hit = f"m.value_month = DATE '{month}' AND m.paid_amount IS NOT NULL"
+    return (
+        f"COALESCE(max(m.paid_amount) FILTER (WHERE {hit}), 0.0) AS paid_month_{k}, "
+        f"CAST(COALESCE(max(m.installments_paid) FILTER (WHERE {hit}), 0) AS BIGINT) AS paid_insts_{k}"
+    )
+
+
+PAYMENT_HISTORY_PIVOT_SQL = f"""
+WITH {MONTHLY_PAYMENTS_CTE},
+w AS (SELECT a.loan_id, {_month_pick(1, '2020-12-01')}, {_month_pick(2, '2020-11-01')}, {_month_pick(3, '2020-10-01')}
+      FROM active a LEFT JOIN mp m USING (loan_id) GROUP BY a.loan_id),
+f AS (SELECT *, CAST(paid_month_1 > 0 AS INTEGER) AS is_paid_month_1, CAST(paid_month_2 > 0 AS INTEGER) AS is_paid_month_2,
+             CAST(paid_month_3 > 0 AS INTEGER) AS is_paid_month_3 FROM w)
+SELECT loan_id, DATE '2021-01-01' AS label_month, paid_month_1, paid_month_2, paid_month_3,
+       paid_insts_1, paid_insts_2, paid_insts_3, is_paid_month_1, is_paid_month_2, is_paid_month_3,
+       paid_month_1 + paid_month_2 + paid_month_3 AS paid_month_last3,
+       is_paid_month_1 + is_paid_month_2 + is_paid_month_3 AS is_paid_month_last3
+FROM f
+"""
+
+PAYMENT_CADENCE_SQL = f"""
+WITH {PAYMENTS_CTE},
+d AS (SELECT DISTINCT loan_id, value_date FROM pay WHERE value_date < DATE '2021-01-01'),
+g AS (SELECT loan_id, value_date,
+             datediff('day', lag(value_date) OVER (PARTITION BY loan_id ORDER BY value_date), value_date) AS gap
+      FROM d),
+s AS (SELECT loan_id, avg(gap) AS a, avg(gap) FILTER (WHERE value_date >= DATE '2020-10-01') AS a3
+      FROM g GROUP BY loan_id),
+lp AS (SELECT loan_id, max(txn_ts) AS ts FROM pay WHERE value_date < DATE '2021-01-01' GROUP BY loan_id),
+r AS (SELECT a.loan_id, s.a, s.a3, ceil((1609452000000000 - epoch_us(lp.ts)) / 2592000000000.0) AS msl
+      FROM active a LEFT JOIN s USING (loan_id) LEFT JOIN lp USING (loan_id)),
+m AS (SELECT avg(a) AS fill FROM r)
+SELECT r.loan_id, DATE '2021-01-01' AS label_month,
+       COALESCE(r.a, m.fill) AS avg_time_betw_payments, COALESCE(r.a3, m.fill) AS avg_time_betw_payments_3m,
+       CAST(r.a IS NULL AS INTEGER) AS avg_time_betw_payments_isna,
+       CAST(r.a3 IS NULL AS INTEGER) AS avg_time_betw_payments_3m_isna,
+       CAST(COALESCE(r.msl, 999) AS BIGINT) AS months_since_last_payment
+FROM r CROSS JOIN m
+"""
+
+LAST_ACTIVITY_SQL = f"""
+WITH active AS (SELECT DISTINCT loan_id FROM loan_snapshots WHERE month = DATE '2020-12-01'),
+t AS (SELECT DISTINCT ON (txn_id) txn_id, loan_id, txn_type, txn_ts, {LOCAL_DATE_SQL} AS value_date
+      FROM loan_transactions),
+r AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY txn_ts DESC, txn_id DESC) AS rn
+      FROM t WHERE value_date < DATE '2021-01-01' AND loan_id IN (SELECT loan_id FROM active))
+SELECT loan_id, DATE '2021-01-01' AS label_month,
+       datediff('day', value_date, DATE '2021-01-01') AS days_since_last_activity,
+       lower(trim(txn_type)) AS last_activity_type
+FROM r WHERE rn = 1
+"""
+
+LEDGER_WINDOW_READ_SQL = """
+SELECT DISTINCT ON (txn_id) txn_id, loan_id, installment_id, txn_type, amount, txn_ts, posted_ts, channel, memo
+FROM loan_transactions
+WHERE epoch_ms(txn_ts) >= 1598911200000 AND epoch_ms(txn_ts) < 1612130400000
+"""

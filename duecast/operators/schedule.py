@@ -235,3 +235,142 @@ def reschedule_conflicts(active: DataFrame, inst: DataFrame, events: DataFrame,
     both = flagged.where((F.col("is_rescheduled_inst") == 1) & (F.col("is_postponed_inst") == 1))
     both = both.join(active, KEY, "left_semi")
     return both.select("installment_id", "loan_id", "n", "due_date", "label_month")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables for label month 2021-01-01.
+
+SCHEDULE_CTE = """inst AS (SELECT DISTINCT ON (installment_id) * FROM installments),
+active AS (SELECT DISTINCT loan_id FROM loan_snapshots WHERE month = DATE '2020-12-01')"""
+
+MATURITY_FLAG_SQL = f"""
+WITH {SCHEDULE_CTE},
+later AS (SELECT DISTINCT loan_id FROM inst WHERE due_date >= DATE '2021-01-01')
+SELECT a.loan_id, DATE '2021-01-01' AS label_month,
+       CAST(CASE WHEN l.loan_id IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_mature
+FROM active a LEFT JOIN later l USING (loan_id)
+"""
+
+OPEN_LOANS_SQL = f"""
+WITH {SCHEDULE_CTE}
+SELECT a.loan_id, DATE '2021-01-01' AS label_month,
+       max(i.paid_date) FILTER (WHERE i.paid_date < DATE '2021-01-01') AS last_payment_date
+FROM active a JOIN inst i USING (loan_id)
+GROUP BY a.loan_id
+HAVING count(*) FILTER (WHERE i.paid_date IS NULL OR i.paid_date >= DATE '2021-01-01') > 0
+"""
+
+DAYS_TO_NEXT_INSTALLMENT_SQL = f"""
+WITH {SCHEDULE_CTE},
+nxt AS (SELECT loan_id, min(due_date) AS d FROM inst
+        WHERE due_date >= DATE '2021-01-01' AND due_date < DATE '2021-02-01' GROUP BY loan_id)
+SELECT a.loan_id, DATE '2021-01-01' AS label_month,
+       CAST(COALESCE(datediff('day', DATE '2021-01-01', n.d), -1) AS BIGINT) AS days_till_next_inst,
+       CAST(CASE WHEN n.d IS NULL THEN 1 ELSE 0 END AS INTEGER) AS days_till_next_inst_isna
+FROM active a LEFT JOIN nxt n USING (loan_id)
+"""
+
+EARLY_PAYMENT_STATS_CTE = f"""{SCHEDULE_CTE},
+d AS (SELECT i.*, (i.paid_date IS NOT NULL AND i.paid_date < DATE '2021-01-01') AS paid,
+             CASE WHEN i.paid_date < DATE '2021-01-01'
+                  THEN CAST(datediff('day', i.paid_date, i.due_date) AS DOUBLE) END AS early
+      FROM inst i WHERE i.due_date < DATE '2021-01-01' AND i.loan_id IN (SELECT loan_id FROM active)),
+lastrow AS (SELECT loan_id, early AS last_early_days_month FROM (
+  SELECT loan_id, early, row_number() OVER (PARTITION BY loan_id ORDER BY due_date DESC, installment_id DESC) AS rn
+  FROM d WHERE due_date >= DATE '2020-12-01') WHERE rn = 1),
+agg AS (SELECT loan_id,
+  count(*) FILTER (WHERE part_paid) AS ppinsts_month,
+  count(*) FILTER (WHERE NOT paid OR paid_date > due_date) AS previous_defaults,
+  count(*) FILTER (WHERE paid AND paid_date = due_date) AS previous_paid_intime,
+  count(*) FILTER (WHERE paid AND paid_date < due_date) AS earlyinst_month,
+  avg(early) AS avg_early_days_month,
+  avg(early) FILTER (WHERE due_date >= DATE '2020-09-01') AS avg_early_days_3m_month,
+  stddev_samp(early) AS std_early_days_month,
+  stddev_samp(early) FILTER (WHERE due_date >= DATE '2020-09-01') AS std_early_days_3m_month
+  FROM d GROUP BY loan_id),
+stats AS (SELECT agg.loan_id, DATE '2021-01-01' AS label_month, ppinsts_month, previous_defaults,
+  previous_paid_intime, earlyinst_month, avg_early_days_month, avg_early_days_3m_month,
+  l.last_early_days_month, std_early_days_month, std_early_days_3m_month
+  FROM agg LEFT JOIN lastrow l USING (loan_id))"""
+
+EARLY_PAYMENT_STATS_SQL = f"""
+WITH {EARLY_PAYMENT_STATS_CTE}
+SELECT * FROM stats
+"""
+
+
+def _early_features_sql() -> str:
+    from duecast.operators.history import TENURE_AND_AGE_CTE
+
+    return f"""
+WITH {TENURE_AND_AGE_CTE},
+{EARLY_PAYMENT_STATS_CTE},
+later AS (SELECT DISTINCT loan_id FROM inst WHERE due_date >= DATE '2021-01-01'),
+pop AS (SELECT t.loan_id, CAST(CASE WHEN l.loan_id IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_mature
+        FROM tenure t LEFT JOIN later l USING (loan_id) WHERE t.loan_tenure > 1),
+s1 AS (SELECT p.loan_id, DATE '2021-01-01' AS label_month, p.is_mature, s.ppinsts_month, s.previous_defaults,
+              s.previous_paid_intime, s.earlyinst_month, s.avg_early_days_month, s.avg_early_days_3m_month,
+              s.last_early_days_month, s.std_early_days_month, s.std_early_days_3m_month
+       FROM pop p LEFT JOIN stats s USING (loan_id)
+       WHERE s.ppinsts_month IS NOT NULL AND s.earlyinst_month IS NOT NULL),
+s2 AS (SELECT *,
+  CAST(avg_early_days_month IS NULL AS INTEGER) AS avg_early_days_isna_month,
+  CAST(avg_early_days_3m_month IS NULL AS INTEGER) AS avg_early_days_3m_isna_month,
+  CAST(last_early_days_month IS NULL AS INTEGER) AS last_early_days_isna_month,
+  CAST(std_early_days_month IS NULL AS INTEGER) AS std_early_days_isna_month,
+  CAST(std_early_days_3m_month IS NULL AS INTEGER) AS std_early_days_3m_isna_month FROM s1),
+g AS (SELECT is_mature, 2 * min(avg_early_days_3m_month) AS fill FROM s2 GROUP BY is_mature),
+s3 AS (SELECT s2.* REPLACE (COALESCE(s2.avg_early_days_3m_month, g.fill) AS avg_early_days_3m_month)
+       FROM s2 LEFT JOIN g USING (is_mature)),
+s5 AS (SELECT * REPLACE (
+         COALESCE(last_early_days_month, avg_early_days_3m_month - 30) AS last_early_days_month,
+         COALESCE(std_early_days_month, -1.0) AS std_early_days_month,
+         COALESCE(std_early_days_3m_month, -1.0) AS std_early_days_3m_month) FROM s3)
+SELECT loan_id, label_month, is_mature, ppinsts_month, previous_defaults, previous_paid_intime, earlyinst_month,
+       avg_early_days_month, avg_early_days_3m_month, last_early_days_month, std_early_days_month,
+       std_early_days_3m_month, avg_early_days_isna_month, avg_early_days_3m_isna_month,
+       last_early_days_isna_month, std_early_days_isna_month, std_early_days_3m_isna_month
+FROM s5
+WHERE avg_early_days_month IS NOT NULL AND avg_early_days_3m_month IS NOT NULL
+  AND last_early_days_month IS NOT NULL
+"""
+
+
+EARLY_PAYMENT_FEATURES_SQL = _early_features_sql()
+
+RESCHEDULE_FEATURES_SQL = f"""
+WITH {SCHEDULE_CTE},
+e AS (SELECT * FROM reschedule_events WHERE event_date < DATE '2021-01-01')
+SELECT a.loan_id, DATE '2021-01-01' AS label_month,
+  count(DISTINCT e.installment_id) FILTER (WHERE e.kind = 'rescheduled') AS rescheduled_insts,
+  count(DISTINCT e.installment_id) FILTER (WHERE e.kind = 'postponed') AS postponed_insts,
+  count(DISTINCT e.event_date) FILTER (WHERE e.kind = 'rescheduled') AS rescheduled_times,
+  datediff('day', COALESCE(max(e.event_date) FILTER (WHERE e.kind = 'rescheduled'), DATE '2018-01-01'),
+           DATE '2021-01-01') AS days_since_last_rescheduled,
+  datediff('day', COALESCE(max(e.event_date) FILTER (WHERE e.kind = 'postponed'), DATE '2018-01-01'),
+           DATE '2021-01-01') AS days_since_last_postponed
+FROM active a LEFT JOIN e USING (loan_id)
+GROUP BY a.loan_id
+"""
+
+WINDOW_FLAGS_CTE = f"""{SCHEDULE_CTE},
+w AS (SELECT * FROM inst WHERE due_date >= DATE '2021-01-01' AND due_date < DATE '2021-02-01'
+      AND loan_id IN (SELECT loan_id FROM active)),
+f AS (SELECT w.installment_id, w.loan_id, w.n, w.due_date,
+             max(CASE WHEN e.kind = 'rescheduled' THEN 1 ELSE 0 END) AS r,
+             max(CASE WHEN e.kind = 'postponed' THEN 1 ELSE 0 END) AS p
+      FROM w JOIN reschedule_events e ON e.installment_id = w.installment_id AND e.event_date < DATE '2021-01-01'
+      GROUP BY ALL)"""
+
+NEXT_INSTALLMENT_STATUS_SQL = f"""
+WITH {WINDOW_FLAGS_CTE}
+SELECT a.loan_id, DATE '2021-01-01' AS label_month,
+       CAST(COALESCE(max(f.r), 0) AS INTEGER) AS is_rescheduled_inst,
+       CAST(COALESCE(max(f.p), 0) AS INTEGER) AS is_postponed_inst
+FROM active a LEFT JOIN f USING (loan_id) GROUP BY a.loan_id
+"""
+
+RESCHEDULE_CONFLICTS_SQL = f"""
+WITH {WINDOW_FLAGS_CTE}
+SELECT installment_id, loan_id, n, due_date, DATE '2021-01-01' AS label_month FROM f WHERE r = 1 AND p = 1
+"""
