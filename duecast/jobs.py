@@ -16,7 +16,19 @@ from pyspark.sql import functions as F
 
 from duecast.config import DEFAULT, DEFAULT_LABEL_MONTH, DEFAULT_SCORING_MONTH
 from duecast.functions.calendar import as_months, label_months, month_calendar as _calendar
-from duecast.operators import history, labels, ledger, schedule
+from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, TIER_LABELS
+from duecast.operators import (
+    correlation,
+    encoding,
+    evaluation,
+    history,
+    labels,
+    ledger,
+    monitoring,
+    sampling,
+    schedule,
+    segments,
+)
 from duecast.sources.tables import Book
 
 TRAINING_MONTHS = label_months(DEFAULT_LABEL_MONTH, 3)
@@ -113,6 +125,36 @@ class Features:
     def monthly(self) -> DataFrame:
         return self._get("monthly", lambda: ledger.monthly_payments(self.payments))
 
+    @property
+    def never(self) -> DataFrame:
+        return history.never_overdue(self.stats, self.cfg)
+
+    @property
+    def segments(self) -> DataFrame:
+        return self._get("segments", lambda: segments.risk_segments(self.tier, self.never))
+
+    @property
+    def cadence(self) -> DataFrame:
+        return ledger.payment_cadence(self.active, self.gaps, self.cfg)
+
+    @property
+    def pivot(self) -> DataFrame:
+        return ledger.payment_history_pivot(self.active, self.monthly, self.months)
+
+    @property
+    def eligible(self) -> DataFrame:
+        """Active keys of loans on non-seasonal products."""
+        loans = labels.eligible_products(self.book.loans(), self.book.products()).select("loan_id")
+        return self.active.join(loans, "loan_id", "left_semi")
+
+    @property
+    def categories(self) -> DataFrame:
+        """Categorical model inputs per active loan: profile attributes and the tier at M-1."""
+        cols = [c for c in CATEGORICAL_COLUMNS if c != "overdue_tier"]
+        return self.profile.select("loan_id", "label_month", *cols).join(
+            self.tier, ["loan_id", "label_month"], "left"
+        )
+
 
 def _features(spark: SparkSession, folder: str, months=DEFAULT_LABEL_MONTH) -> Features:
     return Features(Book.from_folder(spark, folder), months)
@@ -276,3 +318,135 @@ def stacked_labels(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_population(spark: SparkSession, folder: str) -> DataFrame:
     f = _features(spark, folder, DEFAULT_SCORING_MONTH)
     return labels.scoring_population(f.active, f.inst_stats, f.profile)
+
+
+# ---------------------------------------------------------------- reports and data checks
+
+
+def tier_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.tier_counts_by_month(Book.from_folder(spark, folder).snapshots())
+
+
+def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.tier_migration(Book.from_folder(spark, folder).snapshots())
+
+
+def provision_by_tier_month(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.provision_by_tier_month(Book.from_folder(spark, folder).snapshots())
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.table_profile(Book.from_folder(spark, folder).raw("loan_snapshots"))
+
+
+def approx_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.approx_table_profile(Book.from_folder(spark, folder).raw("loan_snapshots"))
+
+
+def missed_share_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder)
+    return monitoring.missed_share_by_tier(f.label_attach, f.tier)
+
+
+def label_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.label_source_agreement(_features(spark, folder).payment_label)
+
+
+def segment_label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder, TRAINING_MONTHS)
+    return monitoring.segment_label_summary(f.label_attach, f.segments)
+
+
+def population_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder)
+    stages = {
+        "tenure": history.tenure_filter(f.tenure, f.cfg.training_min_tenure),
+        "eligible": f.eligible,
+        "labelled": f.label_attach,
+        "open": schedule.open_loans(f.active, f.inst_stats),
+        "early_days": f.early_features,
+    }
+    return monitoring.population_funnel(f.active, stages)
+
+
+def baseline_predictions(f: Features) -> DataFrame:
+    """Labelled loans with the stand-in prediction: missed when above seven days overdue at M-1."""
+    low = F.coalesce(F.col("overdue_tier").isin(["(-1, 0]", "(0, 7]"]), F.lit(False))
+    return f.label_attach.join(f.tier, ["loan_id", "label_month"], "left").withColumn(
+        "prediction", F.when(low, 0).otherwise(1)
+    )
+
+
+def baseline_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_matrix(baseline_predictions(_features(spark, folder)))
+
+
+def baseline_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.classification_report(baseline_predictions(_features(spark, folder)))
+
+
+# ---------------------------------------------------------------- segments and preparation
+
+
+def risk_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _features(spark, folder).segments
+
+
+def segment_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder)
+    return segments.segment_repairs(f.segments, f.early_features, f.cadence, f.pivot)
+
+
+def _cutoff_measures(f: Features) -> DataFrame:
+    before = [m.replace(day=1) for m in f.months]
+    from duecast.functions.calendar import add_months
+
+    return f.snap.where(F.col("month").isin([add_months(m, -1) for m in before]))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder)
+    return correlation.correlation_pairs(_cutoff_measures(f), CORRELATION_MEASURES)
+
+
+def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
+    f = _features(spark, folder)
+    corr = correlation.correlation_pairs(_cutoff_measures(f), CORRELATION_MEASURES)
+    return correlation.prune_correlated(spark, corr, CORRELATION_MEASURES, DEFAULT.correlation_threshold)
+
+
+def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return encoding.one_hot_vocabulary(_features(spark, folder).categories, CATEGORICAL_COLUMNS)
+
+
+def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
+    vocab = encoding.Vocabulary.fit(_features(spark, folder).categories, CATEGORICAL_COLUMNS)
+    rows = _features(spark, folder, DEFAULT_SCORING_MONTH).categories
+    vocab.check(rows)
+    return vocab.encode_long(rows)
+
+
+def exact_sample(spark: SparkSession, folder: str, n: int = DEFAULT.sample_size, seed: int = 7) -> DataFrame:
+    rows = stacked_labels(spark, folder)
+    return sampling.exact_sample(rows, n, ["loan_id", "label_month"], seed)
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.train_test_split(stacked_labels(spark, folder), DEFAULT.test_fraction, DEFAULT.split_seed)
+
+
+def undersample(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
+    """Rebalance each segment's training rows by its ratio; provision rows are kept whole."""
+    f = _features(spark, folder, TRAINING_MONTHS)
+    split = sampling.train_test_split(f.label_attach, DEFAULT.test_fraction, DEFAULT.split_seed)
+    train = split.where(F.col("split") == "train").join(
+        f.segments.select("loan_id", "label_month", "segment"), ["loan_id", "label_month"], "inner"
+    )
+    parts = []
+    for seg, ratio in DEFAULT.undersample_ratios.items():
+        rows = train.where(F.col("segment") == seg).drop("segment")
+        parts.append(rows if ratio is None else sampling.undersample(rows, ratio, seed=seed))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
