@@ -450,3 +450,47 @@ def undersample(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the snapshot file and merge it into the clean panel partitioned by month."""
+    from duecast.session import work_dir
+    from duecast.sources.ingest import ingest_snapshots
+
+    return ingest_snapshots(
+        spark,
+        f"{folder.rstrip('/')}/loan_snapshots.parquet",
+        work_dir(spark, "panel", "snapshots"),
+        work_dir(spark, "quarantine", "snapshots"),
+    )
+
+
+def transactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ledger into the clean transaction table partitioned by value month."""
+    from duecast.session import work_dir
+    from duecast.sources.ingest import ingest_transactions
+
+    return ingest_transactions(
+        spark,
+        f"{folder.rstrip('/')}/loan_transactions.parquet",
+        work_dir(spark, "ledger", "transactions"),
+        work_dir(spark, "quarantine", "transactions"),
+    )
+
+
+def schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the installment table with reschedule and postponement counts."""
+    from duecast.session import work_dir
+    from duecast.sources.ingest import ingest_schedule
+
+    root = folder.rstrip("/")
+    return ingest_schedule(
+        spark,
+        f"{root}/installments.parquet",
+        f"{root}/reschedule_events.parquet",
+        work_dir(spark, "schedule", "installments"),
+        work_dir(spark, "quarantine", "reschedule_events"),
+    )
