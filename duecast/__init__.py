@@ -1,0 +1 @@
+__version__ = "1"

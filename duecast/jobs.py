@@ -29,133 +29,12 @@ from duecast.operators import (
     schedule,
     segments,
 )
+from duecast.plans.features import Features
 from duecast.sources.tables import Book
 
 TRAINING_MONTHS = label_months(DEFAULT_LABEL_MONTH, 3)
 
 
-class Features:
-    """Shared feature frames of one book and a set of label months."""
-
-    def __init__(self, book: Book, months=DEFAULT_LABEL_MONTH):
-        self.book = book
-        self.months = as_months(months)
-        self.cfg = book.cfg
-        self._cache: dict[str, DataFrame] = {}
-
-    def _get(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
-
-    @property
-    def snap(self) -> DataFrame:
-        return self._get("snap", self.book.snapshots)
-
-    @property
-    def inst(self) -> DataFrame:
-        return self._get("inst", self.book.installments)
-
-    @property
-    def events(self) -> DataFrame:
-        return self._get("events", self.book.events)
-
-    @property
-    def payments(self) -> DataFrame:
-        return self._get("payments", self.book.payments)
-
-    @property
-    def active(self) -> DataFrame:
-        return self._get("active", lambda: history.active_loans(self.snap, self.months))
-
-    @property
-    def stats(self) -> DataFrame:
-        return self._get("stats", lambda: history.snapshot_stats(self.snap, self.months, self.cfg))
-
-    @property
-    def inst_stats(self) -> DataFrame:
-        return self._get("inst_stats", lambda: schedule.installment_stats(self.inst, self.months))
-
-    @property
-    def ev_stats(self) -> DataFrame:
-        return self._get("ev_stats", lambda: schedule.event_stats(self.events, self.months))
-
-    @property
-    def profile(self) -> DataFrame:
-        return history.loan_profile(self.stats)
-
-    @property
-    def tenure(self) -> DataFrame:
-        return history.tenure_and_age(self.stats)
-
-    @property
-    def tier(self) -> DataFrame:
-        return history.tier_at_cutoff(self.snap, self.months)
-
-    @property
-    def maturity(self) -> DataFrame:
-        return schedule.maturity_flag(self.active, self.inst_stats)
-
-    @property
-    def payment_label(self) -> DataFrame:
-        return self._get(
-            "payment_label",
-            lambda: labels.payment_label(
-                self.inst_stats, self.ev_stats, ledger.window_payments(self.payments, self.months)
-            ),
-        )
-
-    @property
-    def label_attach(self) -> DataFrame:
-        return labels.label_attach(self.active, self.payment_label, self.profile)
-
-    @property
-    def early_features(self) -> DataFrame:
-        pop = history.tenure_filter(self.tenure, self.cfg.early_days_min_tenure).select(
-            "loan_id", "label_month"
-        )
-        pop = pop.join(self.maturity, ["loan_id", "label_month"], "inner")
-        return schedule.early_payment_features(pop, self.inst_stats)
-
-    @property
-    def gaps(self) -> DataFrame:
-        return self._get("gaps", lambda: ledger.payment_gaps(self.payments, self.months))
-
-    @property
-    def monthly(self) -> DataFrame:
-        return self._get("monthly", lambda: ledger.monthly_payments(self.payments))
-
-    @property
-    def never(self) -> DataFrame:
-        return history.never_overdue(self.stats, self.cfg)
-
-    @property
-    def segments(self) -> DataFrame:
-        return self._get("segments", lambda: segments.risk_segments(self.tier, self.never))
-
-    @property
-    def cadence(self) -> DataFrame:
-        return ledger.payment_cadence(self.active, self.gaps, self.cfg)
-
-    @property
-    def pivot(self) -> DataFrame:
-        return ledger.payment_history_pivot(self.active, self.monthly, self.months)
-
-    @property
-    def eligible(self) -> DataFrame:
-        """Active keys of loans on non-seasonal products."""
-        loans = labels.eligible_products(self.book.loans(), self.book.products()).select("loan_id")
-        return self.active.join(loans, "loan_id", "left_semi")
-
-    @property
-    def categories(self) -> DataFrame:
-        """Categorical model inputs per active loan: profile attributes and the tier at M-1."""
-        cols = [c for c in CATEGORICAL_COLUMNS if c != "overdue_tier"]
-        return self.profile.select("loan_id", "label_month", *cols).join(
-            self.tier, ["loan_id", "label_month"], "left"
-        )
-
-
 def _features(spark: SparkSession, folder: str, months=DEFAULT_LABEL_MONTH) -> Features:
     return Features(Book.from_folder(spark, folder), months)
 
@@ -494,3 +373,130 @@ def schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
         work_dir(spark, "schedule", "installments"),
         work_dir(spark, "quarantine", "reschedule_events"),
     )
+
+
+# ---------------------------------------------------------------- training, models and scoring
+
+
+def _slug(folder: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from duecast.session import work_dir
+
+    return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def training_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled point-in-time feature rows of every eligible loan for label month 2021-01."""
+    from duecast.plans import training
+
+    return training.training_month(Book.from_folder(spark, folder), DEFAULT_LABEL_MONTH)
+
+
+def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows of 2021-01 to 2021-03, written one partition per month."""
+    from duecast.plans import training
+
+    book = Book.from_folder(spark, folder)
+    return training.training_set(spark, book, DEFAULT_LABEL_MONTH, 3, _fresh(spark, "training"))
+
+
+def _bundle_path(spark: SparkSession, folder: str) -> str:
+    from duecast import __version__
+    from duecast.session import work_dir
+
+    return work_dir(spark, "models", f"{_slug(folder)}-v{__version__}")
+
+
+def train_segment_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate and save the three segment models; returns the holdout reports."""
+    from duecast.plans import models
+
+    rows = training_set(spark, folder)
+    bundle, report = models.train_segment_models(rows)
+    bundle.save(spark, _bundle_path(spark, folder))
+    return report
+
+
+def _bundle(spark: SparkSession, folder: str):
+    from duecast.plans.models import ModelBundle
+    from duecast.session import read_table
+
+    path = _bundle_path(spark, folder)
+    if read_table(spark, f"{path}/manifest", "manifest string") is None:
+        train_segment_models(spark, folder)
+    return ModelBundle.load(spark, path)
+
+
+def model_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved bundle, loaded back: per segment its features, dropped columns and parameters."""
+    return _bundle(spark, folder).describe(spark)
+
+
+def segment_training_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled, encoded, repaired training rows per segment with that segment's kept features."""
+    from duecast.operators.encoding import Vocabulary
+    from duecast.plans import models
+
+    rows = sampling.exact_sample(training_set(spark, folder), DEFAULT.sample_size, ["loan_id", "label_month"], 7)
+    vocab = Vocabulary.fit(rows, CATEGORICAL_COLUMNS)
+    frames = models.segment_frames(rows, vocab)
+    parts = []
+    for seg, (part, features, dropped) in frames.items():
+        parts.append(
+            part.select(
+                "loan_id",
+                "label_month",
+                "segment",
+                "label",
+                F.map_from_arrays(
+                    F.array(*[F.lit(c) for c in features]),
+                    F.array(*[F.col(f"`{c}`").cast("double") for c in features]),
+                ).alias("features"),
+                F.array(*[F.lit(c) for c in dropped]).cast("array<string>").alias("dropped"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded feature rows of the loans that owe something in 2021-04."""
+    from duecast.plans import scoring
+
+    bundle = _bundle(spark, folder)
+    rows = scoring.scoring_rows(Book.from_folder(spark, folder), DEFAULT_SCORING_MONTH)
+    return scoring.scoring_features(rows, bundle)
+
+
+def default_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of missing the 2021-04 installment for each loan, from its segment's model."""
+    from duecast.plans import scoring
+
+    bundle = _bundle(spark, folder)
+    rows = scoring.scoring_rows(Book.from_folder(spark, folder), DEFAULT_SCORING_MONTH)
+    return scoring.default_scores(rows, bundle)
+
+
+def collection_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2021-04 scored loans ordered for collectors, most likely to miss first."""
+    from duecast.plans import scoring
+
+    bundle = _bundle(spark, folder)
+    rows = scoring.scoring_rows(Book.from_folder(spark, folder), DEFAULT_SCORING_MONTH)
+    return scoring.collection_worklist(scoring.default_scores(rows, bundle), rows)
+
+
+def monthly_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, rebuild three label months, retrain, score the coming month and write the scores."""
+    from duecast.plans import cycle
+
+    return cycle.monthly_cycle(spark, Book.from_folder(spark, folder), _fresh(spark, "cycle"))

@@ -17,7 +17,10 @@ from duecast.config import DEFAULT, MONTH30_MS, BookConfig
 from duecast.functions.calendar import add_months, as_months, explode_months, local_midnight_ms_col
 
 KEY = ["loan_id", "label_month"]
-M = F.col("label_month")
+
+
+def _month():
+    return F.col("label_month")
 
 
 def monthly_payments(payments: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def payment_history_pivot(active: DataFrame, monthly: DataFrame, months) -> Data
         rows,
         months,
         lambda m: (F.col("value_month") < m) & (F.col("value_month") >= F.add_months(m, -3)),
-    ).withColumn("k", F.months_between(M, F.col("value_month")).cast("int"))
+    ).withColumn("k", F.months_between(_month(), F.col("value_month")).cast("int"))
     aggs = []
     for k in (1, 2, 3):
         hit = (F.col("k") == k) & F.col("paid_amount").isNotNull()
@@ -84,7 +87,7 @@ def payment_gaps(payments: DataFrame, months) -> DataFrame:
         .agg(F.max("txn_ts").alias("last_ts"))
     )
     rows = explode_months(days, months, lambda m: F.col("value_date") < m)
-    recent = F.col("value_date") >= F.add_months(M, -3)
+    recent = F.col("value_date") >= F.add_months(_month(), -3)
     agg = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("value_date").alias("_first"),
@@ -123,7 +126,7 @@ def payment_cadence(population: DataFrame, gaps: DataFrame, cfg: BookConfig = DE
     over the population's rows, taken before filling.
     """
     out = population.select(*KEY).join(gaps, KEY, "left")
-    m_us = local_midnight_ms_col(M, cfg.offset_ms) * 1000
+    m_us = local_midnight_ms_col(_month(), cfg.offset_ms) * 1000
     elapsed = (m_us - F.unix_micros(F.col("last_payment_ts"))) / F.lit(MONTH30_MS * 1000)
     out = out.select(
         *KEY,
@@ -172,7 +175,7 @@ def last_activity(active: DataFrame, txns: DataFrame, months) -> DataFrame:
     out = active.join(latest, KEY, "inner")
     return out.select(
         *KEY,
-        F.datediff(M, F.col("_last.value_date")).cast("long").alias("days_since_last_activity"),
+        F.datediff(_month(), F.col("_last.value_date")).cast("long").alias("days_since_last_activity"),
         F.col("_last._kind").alias("last_activity_type"),
     )
 

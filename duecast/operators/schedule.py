@@ -18,8 +18,14 @@ from duecast.functions.calendar import add_months, as_months, explode_months
 
 KEY = ["loan_id", "label_month"]
 
-M = F.col("label_month")
-M_NEXT = F.add_months(F.col("label_month"), 1)
+
+
+def _month() -> Column:
+    return F.col("label_month")
+
+
+def _next_month() -> Column:
+    return F.add_months(F.col("label_month"), 1)
 
 
 def _paid_before(bound: Column) -> Column:
@@ -31,20 +37,20 @@ def installment_stats(inst: DataFrame, months) -> DataFrame:
     months = as_months(months)
     rows = explode_months(inst, months)
     due = F.col("due_date")
-    before = due < M
-    paid = _paid_before(M)
+    before = due < _month()
+    paid = _paid_before(_month())
     early = F.when(before & paid, F.datediff(due, F.col("paid_date")).cast("double"))
-    recent = before & (due >= F.add_months(M, -4))
+    recent = before & (due >= F.add_months(_month(), -4))
     early_recent = F.when(recent & paid, F.datediff(due, F.col("paid_date")).cast("double"))
-    in_window = (due >= M) & (due < M_NEXT)
-    last_slot = (due >= F.add_months(M, -1)) & before
+    in_window = (due >= _month()) & (due < _next_month())
+    last_slot = (due >= F.add_months(_month(), -1)) & before
     return rows.groupBy(*KEY).agg(
-        F.max((due >= M).cast("int")).alias("has_due_from_m"),
+        F.max((due >= _month()).cast("int")).alias("has_due_from_m"),
         F.max((~paid).cast("int")).alias("has_open_at_m"),
         F.max(F.when(paid, F.col("paid_date"))).alias("last_payment_date"),
         F.min(F.when(in_window, due)).alias("next_due_date"),
         F.count_if(in_window).alias("due_in_window"),
-        F.count_if(in_window & ~_paid_before(M_NEXT)).alias("unpaid_in_window"),
+        F.count_if(in_window & ~_paid_before(_next_month())).alias("unpaid_in_window"),
         F.count_if(before).alias("due_before_m"),
         F.count_if(before & F.col("part_paid")).alias("ppinsts_month"),
         F.count_if(before & (~paid | (F.col("paid_date") > due))).alias("previous_defaults"),
@@ -78,7 +84,7 @@ def days_to_next_installment(active: DataFrame, stats: DataFrame) -> DataFrame:
     """Days from M to the first due date in [M, M+1); -1 with a missing flag when none."""
     nxt = stats.select(*KEY, "next_due_date")
     out = active.join(nxt, KEY, "left")
-    days = F.datediff(F.col("next_due_date"), M).cast("long")
+    days = F.datediff(F.col("next_due_date"), _month()).cast("long")
     return out.select(
         *KEY,
         F.coalesce(days, F.lit(-1).cast("long")).alias("days_till_next_inst"),
@@ -165,7 +171,7 @@ def event_stats(events: DataFrame, months) -> DataFrame:
     months = as_months(months)
     rows = events.where(F.col("event_date") < F.lit(add_months(months[-1], 1)))
     rows = explode_months(rows, months, lambda m: F.col("event_date") < F.add_months(m, 1))
-    before = F.col("event_date") < M
+    before = F.col("event_date") < _month()
     resched = F.col("kind") == RESCHEDULED
     postp = F.col("kind") == POSTPONED
     return rows.groupBy(*KEY).agg(
@@ -184,7 +190,7 @@ def reschedule_features(active: DataFrame, ev_stats: DataFrame, cfg: BookConfig
     default = F.lit(cfg.missing_event_date)
 
     def days_since(c: str) -> Column:
-        return F.datediff(M, F.coalesce(F.col(c), default)).cast("long")
+        return F.datediff(_month(), F.coalesce(F.col(c), default)).cast("long")
 
     zero = F.lit(0).cast("long")
     return out.select(

@@ -58,7 +58,8 @@ class Book:
 
     def raw(self, table: str) -> DataFrame:
         """A table exactly as stored, read with its declared schema."""
-        return self.spark.read.schema(schemas.TABLE_SCHEMAS[table]).parquet(self.paths[table])
+        schema = schemas.TABLE_SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(self.paths[table]).select(*schema.fieldNames())
 
     # ------------------------------------------------------------ cleaned inputs
 
