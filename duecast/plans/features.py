@@ -16,9 +16,10 @@ from duecast.sources.tables import Book
 
 
 # Per-key intermediate frames that a full training or scoring plan references
-# many times. With checkpointing on, each is written once to the session's
-# checkpoint folder; later plans read the compact result instead of inlining
-# the subplan again, and lineage is cut so a lost executor only costs a re-read.
+# many times. With checkpointing on, each is written once as a table in the
+# session's shared checkpoint folder; later plans read the compact result
+# instead of inlining the subplan again, and lineage is cut so a lost executor
+# only costs a re-read.
 SHARED = ("active", "stats", "inst_stats", "ev_stats", "gaps", "monthly", "payment_label", "tier")
 
 
@@ -36,10 +37,9 @@ class Features:
         if name not in self._cache:
             df = build()
             if self.checkpoint and name in SHARED:
-                from duecast.session import shared_root
+                from duecast.session import materialize
 
-                shared_root(df.sparkSession)
-                df = df.checkpoint(eager=True)
+                df = materialize(df, name)
             self._cache[name] = df
         return self._cache[name]
 

@@ -60,3 +60,18 @@ def write_partitions(df: DataFrame, path: str, partition: str, mode: str = "over
         .partitionBy(partition)
         .parquet(path)
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor only costs a
+    re-read), but computes the frame a single time and stores it columnar, so later
+    plans read only the columns they use.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = work_dir(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

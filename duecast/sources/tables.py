@@ -69,13 +69,17 @@ class Book:
     def loans(self) -> DataFrame:
         return self.raw("loans")
 
+    # Rows sharing a key are exact copies in these tables, so copies are collapsed
+    # with a full-row distinct: a hash aggregate without buffers that combines
+    # copies map-side, instead of a sort-based first() per column.
+
     def snapshots(self) -> DataFrame:
-        """One row per (loan_id, month), NaN as null. Repeated rows are exact copies."""
-        return nan_to_null(self.raw("loan_snapshots")).dropDuplicates(["loan_id", "month"])
+        """One row per (loan_id, month), NaN as null."""
+        return nan_to_null(self.raw("loan_snapshots")).distinct()
 
     def installments(self) -> DataFrame:
-        """One row per installment_id. Repeated rows are exact copies."""
-        return self.raw("installments").dropDuplicates(["installment_id"])
+        """One row per installment_id."""
+        return self.raw("installments").distinct()
 
     def events(self) -> DataFrame:
         return self.raw("reschedule_events")
@@ -91,7 +95,7 @@ class Book:
         )
         if kinds is not None:
             txns = txns.where(F.col("txn_kind").isin(list(kinds)))
-        return with_value_dates(txns.dropDuplicates(["txn_id"]), self.cfg)
+        return with_value_dates(txns.distinct(), self.cfg)
 
     def payments(self) -> DataFrame:
         """Installment payments of the ledger, one row per txn_id, null amounts kept."""
