@@ -15,11 +15,18 @@ KEY = ["loan_id", "label_month"]
 
 
 def eligible_products(loans: DataFrame, products: DataFrame) -> DataFrame:
-    """Loans on non-seasonal products; product ids compared exactly."""
+    """Loans on non-seasonal products; product ids compared exactly.
+
+    A large share of loans can sit on one product, so a shuffle join on
+    product_id would put that product in one task; the product list is
+    broadcast instead, once its size is checked.
+    """
+    from duecast.session import bounded_broadcast
+
     non_seasonal = products.where(F.col("is_seasonal") == F.lit(False)).select("product_id").distinct()
-    return loans.select("loan_id", "product_id").join(non_seasonal, "product_id", "left_semi").select(
-        "loan_id", "product_id"
-    )
+    return loans.select("loan_id", "product_id").join(
+        bounded_broadcast(non_seasonal), "product_id", "left_semi"
+    ).select("loan_id", "product_id")
 
 
 def payment_label(inst_stats: DataFrame, ev_stats: DataFrame, window_paid: DataFrame) -> DataFrame:

@@ -75,3 +75,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, "stages", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a small side for broadcast after checking its row count against `max_rows`.
+
+    Above the bound the frame is returned unmarked, so the join falls back to a
+    shuffle join (with adaptive skew handling) instead of shipping a large table
+    to every executor.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

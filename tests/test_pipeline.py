@@ -87,3 +87,16 @@ def test_tuning_picks_a_candidate(spark, book, trained):
     cands = [dict(c, maxIter=3) for c in models.candidate_grid(2, seed=3)]
     best, scores = models.tune_segment(part, features, cands, folds=2, parallelism=2)
     assert best in cands and len(scores) == 2
+
+
+def test_monthly_cycle_resumes_from_written_steps(spark, book):
+    from duecast.plans.cycle import monthly_cycle
+
+    root = tempfile.mkdtemp(prefix="cycle-")
+    params = dict(models.DEFAULT_PARAMS, maxIter=5)
+    first = {(r.loan_id, r.probability) for r in monthly_cycle(spark, book, root, params=params).collect()}
+    again = {(r.loan_id, r.probability) for r in monthly_cycle(spark, book, root, params=params).collect()}
+    assert first == again and first
+    assert {r.label_month.isoformat() for r in spark.read.parquet(f"{root}/cycle=2021-04-01/scores").collect()} == {
+        "2021-04-01"
+    }
