@@ -500,3 +500,15 @@ def monthly_cycle(spark: SparkSession, folder: str) -> DataFrame:
     from duecast.plans import cycle
 
     return cycle.monthly_cycle(spark, Book.from_folder(spark, folder), _fresh(spark, "cycle"))
+
+
+def branch_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch and month: collections, paying loans, loans on book and overdue principal."""
+    book = Book.from_folder(spark, folder)
+    return monitoring.branch_collections(book.loans(), book.snapshots(), ledger.monthly_payments(book.payments()))
+
+
+def vintage_missed_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed share of the three training label months by issue-month cohort."""
+    f = _features(spark, folder, TRAINING_MONTHS)
+    return monitoring.vintage_missed_share(f.label_attach, f.book.loans())
