@@ -182,40 +182,60 @@ def segment_frames(rows: DataFrame, vocab: Vocabulary, cfg: BookConfig = DEFAULT
     return out
 
 
+def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[str], cfg: BookConfig,
+                 params: dict, seed: int) -> SegmentModel:
+    """Split, rebalance, fit and evaluate one segment's model."""
+    split = sampling.train_test_split(part, cfg.test_fraction, cfg.split_seed)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    ratio = cfg.undersample_ratios.get(seg)
+    if ratio is not None:
+        train = sampling.undersample(train, ratio, KEY, seed=seed)
+    fit_rows = assemble(train, features).select("features", F.col("label").cast("double")).persist()
+    try:
+        model = gbt(params, cfg.model_seed).fit(fit_rows)
+    finally:
+        fit_rows.unpersist()
+    seg_model = SegmentModel(seg, features, dropped, params, model)
+    scored = seg_model.score(test).select("label", F.col("prediction").cast("int"))
+    seg_model.report = [r.asDict() for r in evaluation.classification_report(scored).collect()]
+    return seg_model
+
+
 def train_segment_models(
     rows: DataFrame,
     cfg: BookConfig = DEFAULT,
     params: dict | None = None,
     sample_size: int | None = None,
     seed: int = 7,
+    parallelism: int = len(SEGMENTS),
 ) -> tuple[ModelBundle, DataFrame]:
-    """Train the three segment models; returns the bundle and a per-segment evaluation report."""
+    """Train the three segment models; returns the bundle and a per-segment evaluation report.
+
+    The segments are fitted concurrently (`parallelism` threads submitting Spark
+    jobs), since each boosting iteration is a small job that leaves most cores idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = rows.sparkSession
     params = dict(params or DEFAULT_PARAMS)
     sample = sampling.exact_sample(rows, sample_size or cfg.sample_size, KEY, seed).persist()
-    vocab = Vocabulary.fit(sample, CATEGORICAL_COLUMNS)
-    frames = segment_frames(sample, vocab, cfg)
-    models = {}
-    for seg, (part, features, dropped) in frames.items():
-        split = sampling.train_test_split(part, cfg.test_fraction, cfg.split_seed)
-        train = split.where(F.col("split") == "train")
-        test = split.where(F.col("split") == "test")
-        ratio = cfg.undersample_ratios.get(seg)
-        if ratio is not None:
-            train = sampling.undersample(train, ratio, KEY, seed=seed)
-        fit_rows = assemble(train, features).select("features", F.col("label").cast("double")).persist()
-        model = gbt(params, cfg.model_seed).fit(fit_rows)
-        fit_rows.unpersist()
-        seg_model = SegmentModel(seg, features, dropped, params, model)
-        scored = seg_model.score(test).select("label", F.col("prediction").cast("int"))
-        report = evaluation.classification_report(scored).withColumn("segment", F.lit(seg))
-        seg_model.report = [r.asDict() for r in report.collect()]
-        models[seg] = seg_model
-    sample.unpersist()
-    return ModelBundle(vocab, models), spark.createDataFrame(
+    try:
+        vocab = Vocabulary.fit(sample, CATEGORICAL_COLUMNS)
+        frames = segment_frames(sample, vocab, cfg)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {
+                seg: pool.submit(_fit_segment, seg, part, features, dropped, cfg, params, seed)
+                for seg, (part, features, dropped) in frames.items()
+            }
+            models = {seg: f.result() for seg, f in futures.items()}
+    finally:
+        sample.unpersist()
+    report = spark.createDataFrame(
         [dict(r, segment=m.segment) for m in models.values() for r in m.report],
         "row_name string, precision double, recall double, f1 double, support bigint, segment string",
     ).select("segment", "row_name", "precision", "recall", "f1", "support")
+    return ModelBundle(vocab, models), report
 
 
 def candidate_grid(n: int = 40, seed: int = 42) -> list[dict]:
