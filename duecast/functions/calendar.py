@@ -130,3 +130,12 @@ def calendar_frame(spark: SparkSession, months: Iterable) -> DataFrame:
     """A one-column frame of label months, for joins and reports."""
     rows = [(m,) for m in as_months(list(months))]
     return spark.createDataFrame(rows, "label_month date")
+
+
+def stack_months(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append per-month frames, aligning columns by name and keeping every row."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
