@@ -50,6 +50,9 @@ class Book:
     spark: SparkSession
     paths: dict[str, str]
     cfg: BookConfig = field(default_factory=lambda: DEFAULT)
+    # Tables already holding one row per key (written by the ingestion jobs): read
+    # as they are, without the shuffle that collapses copies in raw files.
+    collapsed: frozenset = frozenset()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, cfg: BookConfig = DEFAULT) -> "Book":
@@ -75,11 +78,13 @@ class Book:
 
     def snapshots(self) -> DataFrame:
         """One row per (loan_id, month), NaN as null."""
-        return nan_to_null(self.raw("loan_snapshots")).distinct()
+        rows = nan_to_null(self.raw("loan_snapshots"))
+        return rows if "loan_snapshots" in self.collapsed else rows.distinct()
 
     def installments(self) -> DataFrame:
         """One row per installment_id."""
-        return self.raw("installments").distinct()
+        rows = self.raw("installments")
+        return rows if "installments" in self.collapsed else rows.distinct()
 
     def events(self) -> DataFrame:
         return self.raw("reschedule_events")
@@ -95,7 +100,9 @@ class Book:
         )
         if kinds is not None:
             txns = txns.where(F.col("txn_kind").isin(list(kinds)))
-        return with_value_dates(txns.distinct(), self.cfg)
+        if "loan_transactions" not in self.collapsed:
+            txns = txns.distinct()
+        return with_value_dates(txns, self.cfg)
 
     def payments(self) -> DataFrame:
         """Installment payments of the ledger, one row per txn_id, null amounts kept."""

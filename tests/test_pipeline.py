@@ -100,3 +100,26 @@ def test_monthly_cycle_resumes_from_written_steps(spark, book):
     assert {r.label_month.isoformat() for r in spark.read.parquet(f"{root}/cycle=2021-04-01/scores").collect()} == {
         "2021-04-01"
     }
+
+
+def test_features_from_ingested_tables_equal_raw(spark, book):
+    from duecast.operators import ledger as ledger_ops
+    from duecast.plans.features import Features
+
+    out = tempfile.mkdtemp(prefix="clean-")
+    ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel", f"{out}/bad")
+    ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger", f"{out}/badtx")
+    clean = Book(
+        spark,
+        dict(book.paths, loan_snapshots=f"{out}/panel", loan_transactions=f"{out}/ledger"),
+        collapsed=frozenset({"loan_snapshots", "loan_transactions"}),
+    )
+    raw_f, clean_f = Features(book, "2021-01-01"), Features(clean, "2021-01-01")
+    # The ingested panel leaves out rejected rows; compare loans whose rows all passed.
+    rejected = spark.read.parquet(f"{out}/bad").select("loan_id").distinct()
+    a = raw_f.stats.join(rejected, "loan_id", "left_anti")
+    b = clean_f.stats.join(rejected, "loan_id", "left_anti")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ga = ledger_ops.payment_gaps(raw_f.payments, raw_f.months)
+    gb = ledger_ops.payment_gaps(clean_f.payments, clean_f.months)
+    assert ga.exceptAll(gb).count() == 0 and gb.exceptAll(ga).count() == 0
