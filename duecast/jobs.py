@@ -164,7 +164,7 @@ def payment_cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_activity(spark: SparkSession, folder: str) -> DataFrame:
     f = _features(spark, folder)
-    txns = f.book.transactions()
+    txns = f.book.transactions(columns=("loan_id", "txn_ts"))
     return ledger.last_activity(f.active, txns, f.months)
 
 

@@ -89,15 +89,20 @@ class Book:
     def events(self) -> DataFrame:
         return self.raw("reschedule_events")
 
-    def transactions(self, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    def transactions(self, kinds: tuple[str, ...] | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
         """One row per txn_id with normalised type `txn_kind`, value date and value month.
 
         With `kinds`, only transactions of those normalised types are kept; the
         filter runs before copies are collapsed, so the shuffle carries fewer rows.
+        With `columns`, only those columns (plus txn_id and txn_type) are read:
+        copies of a txn_id are exact, so collapsing the projection still leaves one
+        row per transaction, and wide free-text columns are never scanned.
         """
-        txns = self.raw("loan_transactions").withColumn(
-            "txn_kind", normalised_type(F.col("txn_type"))
-        )
+        txns = self.raw("loan_transactions")
+        if columns is not None:
+            keep = ["txn_id", "txn_type"] + [c for c in columns if c not in ("txn_id", "txn_type")]
+            txns = txns.select(*keep)
+        txns = txns.withColumn("txn_kind", normalised_type(F.col("txn_type")))
         if kinds is not None:
             txns = txns.where(F.col("txn_kind").isin(list(kinds)))
         if "loan_transactions" not in self.collapsed:
@@ -106,4 +111,4 @@ class Book:
 
     def payments(self) -> DataFrame:
         """Installment payments of the ledger, one row per txn_id, null amounts kept."""
-        return self.transactions((PAYMENT_TYPE,))
+        return self.transactions((PAYMENT_TYPE,), ("loan_id", "installment_id", "amount", "txn_ts"))

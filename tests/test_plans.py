@@ -35,3 +35,12 @@ def test_feature_scans_read_only_needed_columns(spark, folder, name):
 def test_history_scan_prunes_months(spark, folder):
     p = plan(jobs.loan_profile(spark, folder))
     assert "LessThan(month,2021-01-01)" in p
+
+
+@pytest.mark.parametrize("name", ["payment_cadence", "last_activity", "monthly_payments", "payment_label", "training_month"])
+def test_ledger_features_never_read_free_text(spark, folder, name):
+    import re
+
+    p = plan(getattr(jobs, name)(spark, folder))
+    for schema in re.findall(r"ReadSchema: struct<[^\n]*", p):
+        assert "memo" not in schema and "channel" not in schema
