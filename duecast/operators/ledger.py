@@ -283,7 +283,8 @@ FROM r WHERE rn = 1
 """
 
 LEDGER_WINDOW_READ_SQL = """
-SELECT DISTINCT ON (txn_id) txn_id, loan_id, installment_id, txn_type, amount, txn_ts, posted_ts, channel, memo
+SELECT DISTINCT ON (txn_id) txn_id, loan_id, installment_id, txn_type, amount,
+       CAST(txn_ts AS TIMESTAMP) AS txn_ts, CAST(posted_ts AS TIMESTAMP) AS posted_ts, channel, memo
 FROM loan_transactions
 WHERE epoch_ms(txn_ts) >= 1598911200000 AND epoch_ms(txn_ts) < 1612130400000
 """
