@@ -44,3 +44,20 @@ def test_ledger_features_never_read_free_text(spark, folder, name):
     p = plan(getattr(jobs, name)(spark, folder))
     for schema in re.findall(r"ReadSchema: struct<[^\n]*", p):
         assert "memo" not in schema and "channel" not in schema
+
+
+NO_CROSS_JOIN = [
+    "active_history", "loan_profile", "tenure_and_age", "never_overdue", "months_since_peak_overdue",
+    "month_over_month_change", "balance_volatility", "maturity_flag", "open_loans", "early_payment_features",
+    "reschedule_features", "next_installment_status", "reschedule_conflicts", "payment_history_pivot",
+    "payment_cadence", "last_activity", "payment_label", "label_attach", "stacked_labels", "scoring_population",
+    "population_funnel", "missed_share_by_tier", "segment_label_summary", "tier_migration", "table_profile",
+    "correlation_matrix", "prune_correlated", "one_hot_vocabulary", "one_hot_apply", "segment_repairs",
+    "branch_collections", "vintage_missed_share", "baseline_classification_report", "training_month",
+]
+
+
+@pytest.mark.parametrize("name", NO_CROSS_JOIN)
+def test_no_cross_joins(spark, folder, name):
+    p = plan(getattr(jobs, name)(spark, folder))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
