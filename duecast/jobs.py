@@ -43,62 +43,76 @@ def _features(spark: SparkSession, folder: str, months=DEFAULT_LABEL_MONTH) -> F
 
 
 def active_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot history before 2021-01 of the loans with a December 2020 snapshot, without the excluded months."""
     f = _features(spark, folder)
     return history.active_history(f.snap, f.months, f.cfg)
 
 
 def loan_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last known balances and attributes, and peaks of days overdue and provision, per active loan."""
     return _features(spark, folder).profile
 
 
 def tenure_and_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure at the label month (30-day months and days) and age at issue (360-day years) per active loan."""
     return _features(spark, folder).tenure
 
 
 def tenure_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Active loans past the training minimum tenure of two 30-day months."""
     f = _features(spark, folder)
     return history.tenure_filter(f.tenure, f.cfg.training_min_tenure)
 
 
 def months_since_overdue(spark: SparkSession, folder: str) -> DataFrame:
+    """Months from the latest snapshot with overdue installments to the label month, minus one; 50 if never."""
     return history.months_since_overdue(_features(spark, folder).stats)
 
 
 def never_overdue(spark: SparkSession, folder: str) -> DataFrame:
+    """Months since the latest overdue snapshot, with a never-overdue flag and 999 for those loans."""
     return history.never_overdue(_features(spark, folder).stats)
 
 
 def months_since_peak_overdue(spark: SparkSession, folder: str) -> DataFrame:
+    """Months from the snapshot of peak days overdue (earliest on ties) to the label month, minus one."""
     return history.months_since_peak_overdue(_features(spark, folder).stats)
 
 
 def wallet_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallet over principal on each active loan's latest snapshot before the label month."""
     return history.wallet_ratio(_features(spark, folder).stats)
 
 
 def tier_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue tier of each active loan on its snapshot of the month before the label month."""
     return _features(spark, folder).tier
 
 
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative change of the seven balance measures between the two months before the label month."""
     f = _features(spark, folder)
     return history.month_over_month_change(f.snap, f.months)
 
 
 def balance_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample standard deviation of the seven balance measures over the three months before the label month."""
     f = _features(spark, folder)
     return history.balance_volatility(f.snap, f.months)
 
 
 def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots not null in any of wallet, provision, days and installments overdue and tier."""
     return history.complete_cases(Book.from_folder(spark, folder).snapshots())
 
 
 def tier_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The overdue tier recovered from its seven dummy columns, first match winning."""
     return history.tier_decode(Book.from_folder(spark, folder).snapshots())
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Window bounds of every panel month used as a label month, as dates and local-midnight epoch ms."""
     snap = Book.from_folder(spark, folder).raw("loan_snapshots")
     months = snap.select(F.col("month").alias("label_month")).distinct()
     return _calendar(months, DEFAULT.offset_ms)
@@ -108,39 +122,47 @@ def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maturity_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """is_mature for each active loan: no installment due on or after the label month."""
     return _features(spark, folder).maturity
 
 
 def open_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Active loans with an installment still unpaid at the label month, with their latest paid date."""
     f = _features(spark, folder)
     return schedule.open_loans(f.active, f.inst_stats)
 
 
 def days_to_next_installment(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from the label month's start to the first installment due in it, with a missing flag."""
     f = _features(spark, folder)
     return schedule.days_to_next_installment(f.active, f.inst_stats)
 
 
 def early_payment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctuality of installments due before the label month: outcome counts, mean, spread and latest early days."""
     f = _features(spark, folder)
     return schedule.early_payment_stats(f.active, f.inst_stats)
 
 
 def early_payment_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctuality features after the fixed-order drops, missing flags and group fills."""
     return _features(spark, folder).early_features
 
 
 def reschedule_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Reschedule and postponement counts before the label month and days since the latest of each."""
     f = _features(spark, folder)
     return schedule.reschedule_features(f.active, f.ev_stats, f.cfg)
 
 
 def next_installment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the installment due in the label month was rescheduled or postponed beforehand."""
     f = _features(spark, folder)
     return schedule.next_installment_status(f.active, f.inst, f.events, f.months)
 
 
 def reschedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Installments due in the label month that carry both a reschedule and a postponement."""
     f = _features(spark, folder)
     return schedule.reschedule_conflicts(f.active, f.inst, f.events, f.months)
 
@@ -149,26 +171,31 @@ def reschedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount paid, payments and distinct installments paid per loan and value month, over all history."""
     return _features(spark, folder).monthly
 
 
 def payment_history_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount and installments paid in each of the three months before the label month, with flags and totals."""
     f = _features(spark, folder)
     return ledger.payment_history_pivot(f.active, f.monthly, f.months)
 
 
 def payment_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days between payments overall and recently, and months since the last payment, with fills."""
     f = _features(spark, folder)
     return ledger.payment_cadence(f.active, f.gaps, f.cfg)
 
 
 def last_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each active loan's latest transaction before the label month, and its type."""
     f = _features(spark, folder)
     txns = f.book.transactions(columns=("loan_id", "txn_ts"))
     return ledger.last_activity(f.active, txns, f.months)
 
 
 def ledger_window_read(spark: SparkSession, folder: str, start=date(2020, 9, 1), end=date(2021, 2, 1)) -> DataFrame:
+    """Ledger rows whose value instant lies in [local midnight of start, local midnight of end)."""
     book = Book.from_folder(spark, folder)
     rows = ledger.ledger_window(book.raw("loan_transactions"), start, end, book.cfg)
     return rows.dropDuplicates(["txn_id"])
@@ -178,23 +205,28 @@ def ledger_window_read(spark: SparkSession, folder: str, start=date(2020, 9, 1),
 
 
 def eligible_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans on non-seasonal products."""
     book = Book.from_folder(spark, folder)
     return labels.eligible_products(book.loans(), book.products())
 
 
 def payment_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed-installment label from installments due in the label month and payments made in it."""
     return _features(spark, folder).payment_label
 
 
 def label_attach(spark: SparkSession, folder: str) -> DataFrame:
+    """Label of every active loan, filled from overdue principal where no label source exists."""
     return _features(spark, folder).label_attach
 
 
 def stacked_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Attached labels of 2021-01 to 2021-03, one row per loan and label month."""
     return _features(spark, folder, TRAINING_MONTHS).label_attach
 
 
 def scoring_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans to score in 2021-04: an installment due in the month or overdue principal."""
     f = _features(spark, folder, DEFAULT_SCORING_MONTH)
     return labels.scoring_population(f.active, f.inst_stats, f.profile)
 
@@ -203,40 +235,49 @@ def scoring_population(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tier_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots per month and overdue tier."""
     return monitoring.tier_counts_by_month(Book.from_folder(spark, folder).snapshots())
 
 
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans moving from each tier to each tier between consecutive months (roll rates)."""
     return monitoring.tier_migration(Book.from_folder(spark, folder).snapshots())
 
 
 def provision_by_tier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, wallet, provision and provision rate per month and tier."""
     return monitoring.provision_by_tier_month(Book.from_folder(spark, folder).snapshots())
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column and table-wide row, null, loan and latest-month figures of the snapshot panel."""
     return monitoring.table_profile(Book.from_folder(spark, folder).raw("loan_snapshots"))
 
 
 def approx_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and approximate distinct loans per snapshot month."""
     return monitoring.approx_table_profile(Book.from_folder(spark, folder).raw("loan_snapshots"))
 
 
 def missed_share_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled loans and missed share of January 2021 by December 2020 tier."""
     f = _features(spark, folder)
     return monitoring.missed_share_by_tier(f.label_attach, f.tier)
 
 
 def label_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Label against whether a payment was recorded in the label month."""
     return monitoring.label_source_agreement(_features(spark, folder).payment_label)
 
 
 def segment_label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled loans and missed share per label month and risk segment."""
     f = _features(spark, folder, TRAINING_MONTHS)
     return monitoring.segment_label_summary(f.label_attach, f.segments)
 
 
 def population_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans left after each population step of the label month."""
     f = _features(spark, folder)
     stages = {
         "tenure": history.tenure_filter(f.tenure, f.cfg.training_min_tenure),
@@ -257,10 +298,12 @@ def baseline_predictions(f: Features) -> DataFrame:
 
 
 def baseline_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion matrix of the label against 'missed when above seven days overdue'."""
     return evaluation.confusion_matrix(baseline_predictions(_features(spark, folder)))
 
 
 def baseline_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support of the seven-days-overdue stand-in prediction."""
     return evaluation.classification_report(baseline_predictions(_features(spark, folder)))
 
 
@@ -268,10 +311,12 @@ def baseline_classification_report(spark: SparkSession, folder: str) -> DataFram
 
 
 def risk_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Provision, variable or static segment of each active loan."""
     return _features(spark, folder).segments
 
 
 def segment_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-segment repairs of punctuality, cadence and paid-month values."""
     f = _features(spark, folder)
     return segments.segment_repairs(f.segments, f.early_features, f.cadence, f.pivot)
 
@@ -284,21 +329,25 @@ def _cutoff_measures(f: Features) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute Pearson correlation of every pair of snapshot measures of December 2020."""
     f = _features(spark, folder)
     return correlation.correlation_pairs(_cutoff_measures(f), CORRELATION_MEASURES)
 
 
 def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
+    """Which snapshot measures a 0.95 correlation threshold drops, in list order."""
     f = _features(spark, folder)
     corr = correlation.correlation_pairs(_cutoff_measures(f), CORRELATION_MEASURES)
     return correlation.prune_correlated(spark, corr, CORRELATION_MEASURES, DEFAULT.correlation_threshold)
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical features fitted at 2021-01: one dummy per value, two-valued columns keeping one."""
     return encoding.one_hot_vocabulary(_features(spark, folder).categories, CATEGORICAL_COLUMNS)
 
 
 def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """2021-04 categories encoded with the 2021-01 vocabulary, failing on unseen values."""
     vocab = encoding.Vocabulary.fit(_features(spark, folder).categories, CATEGORICAL_COLUMNS)
     rows = _features(spark, folder, DEFAULT_SCORING_MONTH).categories
     vocab.check(rows)
@@ -306,11 +355,13 @@ def one_hot_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_sample(spark: SparkSession, folder: str, n: int = DEFAULT.sample_size, seed: int = 7) -> DataFrame:
+    """Exactly n stacked label rows, chosen by a seeded key hash."""
     rows = stacked_labels(spark, folder)
     return sampling.exact_sample(rows, n, ["loan_id", "label_month"], seed)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked label rows split 70/30 by loan with a seeded hash."""
     return sampling.train_test_split(stacked_labels(spark, folder), DEFAULT.test_fraction, DEFAULT.split_seed)
 
 
