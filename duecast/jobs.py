@@ -108,7 +108,7 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The overdue tier recovered from its seven dummy columns, first match winning."""
-    return history.tier_decode(Book.from_folder(spark, folder).snapshots())
+    return history.tier_decode(Book.from_folder(spark, folder).snapshots(("overdue_tier",)))
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,17 +236,19 @@ def scoring_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots per month and overdue tier."""
-    return monitoring.tier_counts_by_month(Book.from_folder(spark, folder).snapshots())
+    return monitoring.tier_counts_by_month(Book.from_folder(spark, folder).snapshots(("overdue_tier",)))
 
 
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Loans moving from each tier to each tier between consecutive months (roll rates)."""
-    return monitoring.tier_migration(Book.from_folder(spark, folder).snapshots())
+    return monitoring.tier_migration(Book.from_folder(spark, folder).snapshots(("overdue_tier",)))
 
 
 def provision_by_tier_month(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, wallet, provision and provision rate per month and tier."""
-    return monitoring.provision_by_tier_month(Book.from_folder(spark, folder).snapshots())
+    return monitoring.provision_by_tier_month(
+        Book.from_folder(spark, folder).snapshots(("overdue_tier", "wallet", "provision"))
+    )
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,11 @@ NO_CROSS_JOIN = [
 def test_no_cross_joins(spark, folder, name):
     p = plan(getattr(jobs, name)(spark, folder))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+@pytest.mark.parametrize("name", ["tier_counts_by_month", "tier_migration", "tier_decode"])
+def test_tier_reports_read_three_columns(spark, folder, name):
+    import re
+
+    schemas = re.findall(r"ReadSchema: struct<[^\n]*", plan(getattr(jobs, name)(spark, folder)))
+    assert schemas and all("wallet" not in s and "principal" not in s for s in schemas)
