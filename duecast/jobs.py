@@ -565,3 +565,15 @@ def vintage_missed_share(spark: SparkSession, folder: str) -> DataFrame:
     """Missed share of the three training label months by issue-month cohort."""
     f = _features(spark, folder, TRAINING_MONTHS)
     return monitoring.vintage_missed_share(f.label_attach, f.book.loans())
+
+
+def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Models trained on validated 2020-12 to 2021-02 rows, checked on the labels of 2021-03 by probability band."""
+    from duecast.plans import cycle, models, scoring, training
+
+    root = _fresh(spark, "backtest")
+    book = cycle.ingested_book(spark, Book.from_folder(spark, folder), root)
+    rows = training.training_set(spark, book, "2020-12-01", 3, f"{root}/training")
+    bundle, _ = models.train_segment_models(rows)
+    held_out = training.training_month(book, "2021-03-01")
+    return scoring.score_backtest(held_out, bundle)

@@ -192,6 +192,9 @@ def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[s
     if ratio is not None:
         train = sampling.undersample(train, ratio, KEY, seed=seed)
     fit_rows = assemble(train, features).select("features", F.col("label").cast("double")).persist()
+    # Build the cache before fitting: the learner reads its input several times and
+    # zips those reads, so every read must see the same partitions.
+    fit_rows.count()
     try:
         model = gbt(params, cfg.model_seed).fit(fit_rows)
     finally:
@@ -258,6 +261,7 @@ def tune_segment(
     rows = assemble(train, features).withColumn(
         "fold", F.pmod(sampling.key_hash(["loan_id"], cfg.split_seed), F.lit(folds)).cast("int")
     ).select("features", F.col("label").cast("double"), "fold").persist()
+    rows.count()
     est = gbt({}, cfg.model_seed)
     builder = ParamGridBuilder()
     grid = []

@@ -123,3 +123,22 @@ def test_features_from_ingested_tables_equal_raw(spark, book):
     ga = ledger_ops.payment_gaps(raw_f.payments, raw_f.months)
     gb = ledger_ops.payment_gaps(clean_f.payments, clean_f.months)
     assert ga.exceptAll(gb).count() == 0 and gb.exceptAll(ga).count() == 0
+
+
+def test_held_out_month_scores_rank_missed_loans_higher(spark, book):
+    from duecast.plans.cycle import ingested_book
+
+    root = tempfile.mkdtemp(prefix="backtest-")
+    clean = ingested_book(spark, book, root)
+    rows = training.training_set(spark, clean, "2020-12-01", 3, f"{root}/training")
+    bundle, _ = models.train_segment_models(rows, params=dict(models.DEFAULT_PARAMS, maxIter=20))
+    held_out = training.training_month(clean, "2021-03-01")
+    bands = scoring.score_backtest(held_out, bundle).collect()
+    assert sum(r.loans for r in bands) == held_out.count()
+    for seg in {r.segment for r in bands}:
+        missed = sum(r.missed for r in bands if r.segment == seg)
+        if missed:
+            assert abs(sum(r.share_of_missed for r in bands if r.segment == seg) - 1.0) < 1e-9
+    scored = scoring.default_scores(held_out, bundle, keep=("label",)).where(F.col("segment") == "provision")
+    means = {r.label: r.p for r in scored.groupBy("label").agg(F.avg("probability").alias("p")).collect()}
+    assert means[1] > means[0]
