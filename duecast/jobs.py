@@ -545,7 +545,7 @@ def collection_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
     bundle = _bundle(spark, folder)
     rows = scoring.scoring_rows(Book.from_folder(spark, folder), DEFAULT_SCORING_MONTH)
-    return scoring.collection_worklist(scoring.default_scores(rows, bundle), rows)
+    return scoring.collection_worklist(rows, bundle)
 
 
 def monthly_cycle(spark: SparkSession, folder: str) -> DataFrame:
