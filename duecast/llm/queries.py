@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import decontamination, license_scan, toxicity
+from duecast.llm import decontamination, license_scan, near_duplicates, toxicity
 from duecast.session import materialize
 
 
@@ -53,3 +53,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Which licenses each document names, and where it does so word for word."""
     return license_scan.license_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles, and the one kept of each."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
