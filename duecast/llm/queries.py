@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import decontamination, license_scan, near_duplicates, toxicity
+from duecast.llm import decontamination, license_scan, line_dedup, near_duplicates, toxicity
 from duecast.session import materialize
 
 
@@ -58,3 +58,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles, and the one kept of each."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that already stand in an earlier one, exactly or but for one word."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs).select("doc_id", "n_lines", "n_removed", "text")

@@ -83,6 +83,24 @@ class Words:
         return mix(total), at
 
 
+class Runs:
+    """Codes of any runs of consecutive words, from sums over all words before them."""
+
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * _power(_BASE, len(codes)), dtype=np.uint64, out=self.sums[1:])
+        self.shift = _power(_INVERSE, len(codes) + 2)
+
+    def code(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The run from start to end (exclusive)."""
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start])
+
+    def without(self, start: np.ndarray, end: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """The run from start to end with one of its words left out: the code that the shorter run has."""
+        before = (self.sums[left_out] - self.sums[start]) * self.shift[start]
+        return mix(before + (self.sums[end] - self.sums[left_out + 1]) * self.shift[start + 1])
+
+
 def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a column of texts and where each text begins; null is an empty text."""
     column = pc.fill_null(texts.cast(pa.large_string()), "")
