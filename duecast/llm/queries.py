@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import decontamination, license_scan, line_dedup, near_duplicates, toxicity
+from duecast.llm import decontamination, license_scan, line_dedup, near_duplicates, quality_rules, source_mix, toxicity
 from duecast.session import materialize
 
 
@@ -64,3 +64,21 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that already stand in an earlier one, exactly or but for one word."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether fixed limits and the learnt rules keep it."""
+    docs = _table(spark, folder, "documents")
+    stats = materialize(docs.select("doc_id", *[c.cast("bigint").alias(n) for n, c in quality_rules.text_statistics(docs["text"]).items()]), "text-statistics")
+    rules = quality_rules.learn(stats.join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return stats.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rules.keep()).alias("kept"),
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with source weights 5, 2, 1 takes."""
+    mixed = source_mix.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
