@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import decontamination, license_scan, line_dedup, near_duplicates, quality_rules, source_mix, toxicity
+from duecast.llm import decontamination, language_id, license_scan, line_dedup, near_duplicates, quality_rules, source_mix, toxicity
 from duecast.session import materialize
 
 
@@ -82,3 +82,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1 takes."""
     mixed = source_mix.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), max_epochs=3)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from two of three folds of the documents with a known one."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.fit(docs.where(_remainder(3) != 1))
+    return language_id.label_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_runs"
+    )

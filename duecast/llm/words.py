@@ -54,12 +54,16 @@ def _power(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a run of texts: those of text i are first[i] to first[i + 1] - 1."""
+    """Words of a run of texts: those of text i are first[i] to first[i + 1] - 1.
+
+    start and end are places in data, the bytes of all the texts.
+    """
 
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
     sums: np.ndarray
+    data: np.ndarray
 
     @property
     def row(self) -> np.ndarray:
@@ -67,9 +71,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def codes(self, n_bytes: int | None = None) -> np.ndarray:
-        """A code for each word, or for its first n_bytes bytes."""
-        end = self.end if n_bytes is None else np.minimum(self.end, self.start + n_bytes)
-        return mix((self.sums[end] - self.sums[self.start]) * _power(_INVERSE, len(self.sums))[self.start])
+        """A code for each word, or for its first n_bytes bytes, or for its last if n_bytes is negative."""
+        start, end = self.start, self.end
+        if n_bytes is not None and n_bytes >= 0:
+            end = np.minimum(end, start + n_bytes)
+        elif n_bytes is not None:
+            start = np.maximum(start, end + n_bytes)
+        return mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
 
     def grams(self, n: int, codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all n consecutive words of one text, and the index of the first word of each."""
@@ -121,7 +129,7 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    return Words(np.searchsorted(start, offsets), start, end, sums)
+    return Words(np.searchsorted(start, offsets), start, end, sums, data)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
