@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm import decontamination, language_id, license_scan, line_dedup, near_duplicates, quality_rules, source_mix, toxicity
+from duecast.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    line_dedup,
+    near_duplicates,
+    quality_rules,
+    source_mix,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from duecast.session import materialize
 
 
@@ -91,3 +102,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.label_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_runs"
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page, by rules for hosts and paths and else by what its URL looks like."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages).select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def token_counts_of_files(tokens: DataFrame, names: DataFrame, end_of_document: int) -> DataFrame:
+    """Tokens of each document in flat token files, with the id that `names` (file, nth, doc_id) gives it."""
+    return token_counts.count_tokens(tokens, end_of_document).join(names, ["file", "nth"]).select("doc_id", "n_tokens", "file", "nth", "start")
