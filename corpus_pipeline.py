@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from duecast.llm import decontamination, line_dedup, near_duplicates, source_mix, toxicity
 from duecast.session import materialize
 
+MIN_LEFT = 0.1
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are less likely toxic than not, by a model of the labelled ones."""
@@ -23,13 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that stand earlier in the corpus; those with nothing else go.
+    """Documents without lines that stand earlier in the corpus.
 
-    n_chars follows the new text.
+    A copy that is left with under MIN_LEFT of its characters goes, as headings and other
+    short lines are no document. n_chars follows the new text.
     """
-    out = line_dedup.dedup_lines(docs)
-    emptied = (F.col("n_removed") > 0) & (F.length(F.translate("text", source_mix.SPACES, "")) == 0)
-    out = out.where(~F.coalesce(emptied, F.lit(False)))
+    out = line_dedup.dedup_lines(docs.withColumn("_before", F.length("text")))
+    scraps = (F.col("n_removed") > 0) & (F.length("text") < MIN_LEFT * F.col("_before"))
+    out = out.where(~F.coalesce(scraps, F.lit(False)))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
