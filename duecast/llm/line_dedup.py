@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.decontamination import _left, with_text_key
+from duecast.llm.lookup import mark_possible
 from duecast.llm.words import SPACED, Runs, Words, find_words, mix, slices
 from duecast.session import materialize
 
@@ -117,6 +118,8 @@ def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
     alive = halves.join(shared, "half").select("code").distinct()
     chosen = lines.join(alive, "code").groupBy(*[F.col(f"place.{c}").alias(c) for c in _ROW]).agg(F.collect_list("place.line").alias("lines"))
     chosen = chosen.withColumnsRenamed({c: f"_{c}" for c in _ROW})
+    chosen = materialize(chosen, "chosen-lines")
+    docs = mark_possible(docs, F.struct(*_ROW), chosen, F.struct(*[F.col(f"_{c}").alias(c) for c in _ROW])).where("_possible")
     texts = docs.join(chosen, [docs[c].eqNullSafe(chosen[f"_{c}"]) for c in _ROW]).select(*_ROW, "text", "lines")
     kinds = "key bigint, role int, code bigint, doc_id bigint, text_key bigint, line int, words binary"
     hood = materialize(texts.mapInArrow(_neighbourhoods, kinds), "neighbourhoods")
@@ -159,7 +162,10 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     names = docs.columns
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("repeated", k))
-    out = _left(with_text_key(docs), materialize(repeated_lines(docs, min_words), "removed-lines"), _ROW)
+    removed = materialize(repeated_lines(docs, min_words), "removed-lines")
+    marked = mark_possible(with_text_key(docs), F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_key"), removed, F.struct(*_ROW))
+    untouched = marked.where("not _possible").withColumn("repeated", F.lit(None).cast("array<int>"))
+    out = untouched.unionByName(_left(marked.where("_possible"), removed, _ROW))
     return out.withColumns(
         {
             "n_lines": F.coalesce(F.size(F.split("text", "\n", -1)) * F.col("text").isNotNull().cast("int"), F.lit(0)),

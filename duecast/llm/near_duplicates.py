@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.components import connected_components
+from duecast.llm.lookup import mark_possible
 from duecast.llm.words import SPACED, find_words, mix, slices
 from duecast.session import materialize
 
@@ -123,7 +124,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap enough: 100 * intersection >= percent * union."""
     pairs = materialize(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    paired = mark_possible(docs.select("doc_id", "text"), F.col("doc_id"), ids, F.col("doc_id")).where("_possible").drop("_possible")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -132,7 +134,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own, pa.binary())], names=["id", "codes"])
 
     sets = materialize(
-        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(full, "id bigint, codes binary").dropDuplicates(["id"]), "full-sets"
+        paired.join(ids, "doc_id", "left_semi").mapInArrow(full, "id bigint, codes binary").dropDuplicates(["id"]), "full-sets"
     )
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-sets",
     )
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     groups = materialize(connected_components(_confirm(_candidates(sets.select("id", "bands")), docs, percent)), "groups")
     named = materialize(
         sets.select("set_a", "set_b", "id").join(groups, "id", "left")
