@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import decontamination, line_dedup, near_duplicates, source_mix, toxicity
+from duecast.llm.lookup import without
 from duecast.session import materialize
 
 MIN_LEFT = 0.1
@@ -44,16 +45,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows repeated under one doc_id are one document and stay or go together.
     """
     others = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(materialize(others, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, materialize(others, "near-copies"), ["doc_id"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no ten consecutive words of a benchmark item."""
     index = materialize(decontamination.build_index(docs), "postings")
     found = decontamination.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    found = materialize(found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "contaminated")
-    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
-    return docs.join(found, same, "left_anti")
+    found = materialize(found.select("doc_id", "text_key").distinct(), "contaminated")
+    return without(decontamination.with_text_key(docs), found, ["doc_id", "text_key"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
