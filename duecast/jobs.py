@@ -172,7 +172,7 @@ def reschedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Amount paid, payments and distinct installments paid per loan and value month, over all history."""
-    return _features(spark, folder).monthly
+    return ledger.monthly_payments(Book.from_folder(spark, folder).payments())
 
 
 def payment_history_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,28 +389,18 @@ def undersample(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
 
 def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the snapshot file and merge it into the clean panel partitioned by month."""
-    from duecast.session import work_dir
     from duecast.sources.ingest import ingest_snapshots
 
-    return ingest_snapshots(
-        spark,
-        f"{folder.rstrip('/')}/loan_snapshots.parquet",
-        work_dir(spark, "panel", "snapshots"),
-        work_dir(spark, "quarantine", "snapshots"),
-    )
+    source = f"{folder.rstrip('/')}/loan_snapshots.parquet"
+    return ingest_snapshots(spark, source, _kept(spark, "panel", source))
 
 
 def transactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger into the clean transaction table partitioned by value month."""
-    from duecast.session import work_dir
     from duecast.sources.ingest import ingest_transactions
 
-    return ingest_transactions(
-        spark,
-        f"{folder.rstrip('/')}/loan_transactions.parquet",
-        work_dir(spark, "ledger", "transactions"),
-        work_dir(spark, "quarantine", "transactions"),
-    )
+    source = f"{folder.rstrip('/')}/loan_transactions.parquet"
+    return ingest_transactions(spark, source, _kept(spark, "ledger", source))
 
 
 def schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,12 +427,12 @@ def _slug(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _fresh(spark: SparkSession, name: str) -> str:
-    import uuid
-
-    from duecast.session import work_dir
+def _kept(spark: SparkSession, name: str, *sources: str) -> str:
+    """The folder in which a job keeps its work on these input files: the same until one of them changes."""
+    from duecast import __version__
+    from duecast.session import input_version, work_dir
 
-    return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return work_dir(spark, name, f"v{__version__}-{_slug(' '.join(sources))}-{input_version(spark, *sources)}")
 
 
 def training_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,14 +447,11 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
     from duecast.plans import training
 
     book = Book.from_folder(spark, folder)
-    return training.training_set(spark, book, DEFAULT_LABEL_MONTH, 3, _fresh(spark, "training"))
+    return training.training_set(spark, book, DEFAULT_LABEL_MONTH, 3, _kept(spark, "training", *book.paths.values()))
 
 
 def _bundle_path(spark: SparkSession, folder: str) -> str:
-    from duecast import __version__
-    from duecast.session import work_dir
-
-    return work_dir(spark, "models", f"{_slug(folder)}-v{__version__}")
+    return _kept(spark, "models", *Book.from_folder(spark, folder).paths.values())
 
 
 def train_segment_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,8 +484,9 @@ def segment_training_frames(spark: SparkSession, folder: str) -> DataFrame:
     from duecast.operators.encoding import Vocabulary
     from duecast.plans import models
 
-    rows = sampling.exact_sample(training_set(spark, folder), DEFAULT.sample_size, ["loan_id", "label_month"], 7)
-    vocab = Vocabulary.fit(rows, CATEGORICAL_COLUMNS)
+    everything = training_set(spark, folder)
+    vocab = Vocabulary.fit(everything, CATEGORICAL_COLUMNS)
+    rows = sampling.exact_sample(everything, DEFAULT.sample_size, ["loan_id", "label_month"], 7)
     frames = models.segment_frames(rows, vocab)
     parts = []
     for seg, (part, features, dropped) in frames.items():
@@ -552,7 +540,9 @@ def monthly_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, rebuild three label months, retrain, score the coming month and write the scores."""
     from duecast.plans import cycle
 
-    return cycle.monthly_cycle(spark, Book.from_folder(spark, folder), _fresh(spark, "cycle"))
+    from duecast.session import work_dir
+
+    return cycle.monthly_cycle(spark, Book.from_folder(spark, folder), work_dir(spark, "cycle", _slug(folder)))
 
 
 def branch_collections(spark: SparkSession, folder: str) -> DataFrame:
@@ -571,8 +561,9 @@ def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Models trained on validated 2020-12 to 2021-02 rows, checked on the labels of 2021-03 by probability band."""
     from duecast.plans import cycle, models, scoring, training
 
-    root = _fresh(spark, "backtest")
-    book = cycle.ingested_book(spark, Book.from_folder(spark, folder), root)
+    raw = Book.from_folder(spark, folder)
+    root = _kept(spark, "backtest", *raw.paths.values())
+    book = cycle.ingested_book(spark, raw, root)
     rows = training.training_set(spark, book, "2020-12-01", 3, f"{root}/training")
     bundle, _ = models.train_segment_models(rows)
     held_out = training.training_month(book, "2021-03-01")

@@ -21,11 +21,9 @@ def eligible_products(loans: DataFrame, products: DataFrame) -> DataFrame:
     product_id would put that product in one task; the product list is
     broadcast instead, once its size is checked.
     """
-    from duecast.session import bounded_broadcast
-
     non_seasonal = products.where(F.col("is_seasonal") == F.lit(False)).select("product_id").distinct()
     return loans.select("loan_id", "product_id").join(
-        bounded_broadcast(non_seasonal), "product_id", "left_semi"
+        non_seasonal, "product_id", "left_semi"
     ).select("loan_id", "product_id")
 
 

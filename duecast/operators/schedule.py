@@ -120,7 +120,7 @@ EARLY_FLAGS = [
 ]
 
 
-def impute_early_days(rows: DataFrame) -> DataFrame:
+def impute_early_days(rows: DataFrame, complete: bool = True) -> DataFrame:
     """Missing flags and fills of the punctuality statistics, in their fixed order.
 
     `rows` holds a population with is_mature and the statistics (null where a
@@ -128,9 +128,11 @@ def impute_early_days(rows: DataFrame) -> DataFrame:
     dropped; five missing flags are recorded; a missing three-month mean takes
     twice the smallest mean among loans of the same label month and maturity;
     a missing last value takes that (filled) mean minus 30; missing deviations
-    become -1; loans still null anywhere are dropped.
+    become -1; loans still null anywhere are dropped. Without `complete`, no loan is
+    dropped: missing counts become 0, and what no step can fill stays null.
     """
-    out = rows.na.drop(how="any", subset=["ppinsts_month", "earlyinst_month"])
+    counts = ["ppinsts_month", "earlyinst_month"]
+    out = rows.na.drop(how="any", subset=counts) if complete else rows.fillna(0, subset=counts)
     out = out.select("*", *[F.col(c).isNull().cast("int").alias(flag) for c, flag in EARLY_FLAGS])
     # One row per (label month, maturity): at most two per month, so broadcasting is bounded.
     group_min = out.groupBy("label_month", "is_mature").agg(
@@ -154,12 +156,12 @@ EARLY_FEATURE_COLUMNS = (
 )
 
 
-def early_payment_features(population: DataFrame, stats: DataFrame) -> DataFrame:
-    """Punctuality features of a population (keys plus is_mature), filled and filtered."""
+def early_payment_features(population: DataFrame, stats: DataFrame, complete: bool = True) -> DataFrame:
+    """Punctuality features of a population (keys plus is_mature), filled; with `complete`, only full rows."""
     s = stats.where(F.col("due_before_m") > 0).select(*KEY, *EARLY_STATS_COLUMNS)
     rows = population.join(s, KEY, "left")
-    out = impute_early_days(rows).select(*EARLY_FEATURE_COLUMNS)
-    return out.na.drop(how="any")
+    out = impute_early_days(rows, complete).select(*EARLY_FEATURE_COLUMNS)
+    return out.na.drop(how="any") if complete else out
 
 
 # ---------------------------------------------------------------- reschedule events

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duecast.config import CATEGORICAL_COLUMNS, DEFAULT_LABEL_MONTH
-from duecast.functions.calendar import as_months
+from duecast.functions.calendar import add_months, as_months
 from duecast.operators import history, labels, ledger, schedule, segments
 from duecast.sources.tables import Book
 
@@ -55,10 +55,6 @@ class Features:
     def events(self) -> DataFrame:
         return self._get("events", self.book.events)
 
-    @property
-    def payments(self) -> DataFrame:
-        return self._get("payments", self.book.payments)
-
     @property
     def active(self) -> DataFrame:
         return self._get("active", lambda: history.active_loans(self.snap, self.months))
@@ -96,7 +92,9 @@ class Features:
         return self._get(
             "payment_label",
             lambda: labels.payment_label(
-                self.inst_stats, self.ev_stats, ledger.window_payments(self.payments, self.months)
+                self.inst_stats, self.ev_stats, ledger.window_payments(
+                    self.book.payments(self.months[0], add_months(self.months[-1], 1)), self.months
+                )
             ),
         )
 
@@ -114,11 +112,13 @@ class Features:
 
     @property
     def gaps(self) -> DataFrame:
-        return self._get("gaps", lambda: ledger.payment_gaps(self.payments, self.months))
+        return self._get("gaps", lambda: ledger.payment_gaps(self.book.payments(until=self.months[-1]), self.months))
 
     @property
     def monthly(self) -> DataFrame:
-        return self._get("monthly", lambda: ledger.monthly_payments(self.payments))
+        """Monthly payments of the three months before each label month."""
+        payments = lambda: self.book.payments(add_months(self.months[0], -3), self.months[-1])
+        return self._get("monthly", lambda: ledger.monthly_payments(payments()))
 
     @property
     def never(self) -> DataFrame:

@@ -41,7 +41,7 @@ TIER_FEATURES = [f"overdue_tier_{t}" for t in TIER_LABELS]
 
 # Fixed parameters used when no search is run.
 DEFAULT_PARAMS = {
-    "maxIter": 60,
+    "maxIter": 100,
     "maxDepth": 4,
     "minInstancesPerNode": 2,
     "minInfoGain": 0.0,
@@ -172,7 +172,7 @@ class ModelBundle:
 
 def segment_frames(rows: DataFrame, vocab: Vocabulary, cfg: BookConfig = DEFAULT) -> dict:
     """Per segment: the repaired, encoded rows, the kept feature list and the dropped columns."""
-    enc = repair_segments(encode(rows, vocab)).persist()
+    enc = repair_segments(encode(rows, vocab))
     features = design_columns(rows.drop(*CATEGORICAL_COLUMNS), vocab)
     out = {}
     for seg in SEGMENTS:
@@ -223,8 +223,9 @@ def train_segment_models(
     spark = rows.sparkSession
     params = dict(params or DEFAULT_PARAMS)
     sample = sampling.exact_sample(rows, sample_size or cfg.sample_size, KEY, seed).persist()
+    # Every category of the training rows is known to the encoder, also those outside the sample.
+    vocab = Vocabulary.fit(rows, CATEGORICAL_COLUMNS)
     try:
-        vocab = Vocabulary.fit(sample, CATEGORICAL_COLUMNS)
         frames = segment_frames(sample, vocab, cfg)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = {

@@ -69,9 +69,10 @@ def feature_rows(f: Features, labelled: bool = True, min_tenure: int | None = 2)
     rows = rows.join(schedule.reschedule_features(f.active, f.ev_stats, cfg), KEY, "left")
     # The punctuality fills take group minima over this population; both branches
     # share their shuffles through exchange reuse.
-    pop = rows.where(F.col("loan_tenure") > cfg.early_days_min_tenure).select(*KEY, "is_mature")
-    early = schedule.early_payment_features(pop, f.inst_stats).drop("is_mature")
-    rows = rows.join(early, KEY, "inner")
+    # New loans, and loans that have paid nothing yet, teach the models little, but must be scored.
+    pop = rows.where(F.col("loan_tenure") > cfg.early_days_min_tenure) if labelled else rows
+    early = schedule.early_payment_features(pop.select(*KEY, "is_mature"), f.inst_stats, complete=labelled)
+    rows = rows.join(early.drop("is_mature"), KEY, "inner")
     rows = rows.join(schedule.next_installment_status(f.active, f.inst, f.events, f.months), KEY, "left")
     rows = rows.join(f.tier, KEY, "left")
     rows = rows.join(schedule.days_to_next_installment(f.active, f.inst_stats), KEY, "left")

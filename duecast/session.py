@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -47,16 +47,19 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
-    """Write `df` partitioned by one column; with overwrite, only the partitions present are replaced.
+def write_partitions(
+    df: DataFrame, path: str, partition: str, mode: str = "overwrite", keep_others: bool = True
+) -> None:
+    """Write `df` partitioned by one column; an overwrite replaces the partitions present in `df`.
 
-    Rows are sorted by the partition column inside each task, so every task
-    writes one file per partition it holds instead of reopening files.
+    Without `keep_others` it replaces the whole table. Rows are first brought together by
+    partition, in pieces of even size, so a partition has few files and a large one
+    still has many writers.
     """
     (
-        df.sortWithinPartitions(partition)
+        df.hint("rebalance", partition)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(partition)
         .parquet(path)
     )
@@ -77,15 +80,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a small side for broadcast after checking its row count against `max_rows`.
-
-    Above the bound the frame is returned unmarked, so the join falls back to a
-    shuffle join (with adaptive skew handling) instead of shipping a large table
-    to every executor.
-    """
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A short name for the files under some paths: it changes when a file is added, removed or rewritten."""
     from pyspark.sql import functions as F
 
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    files = None
+    for path in paths:
+        # Only the listing is read, never the contents.
+        part = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        part = part.select("path", "length", "modificationTime")
+        files = part if files is None else files.unionByName(part)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).head()
+    return f"{row[0]}-{(row[1] or 0) & (2**64 - 1):016x}"

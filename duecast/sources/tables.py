@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from duecast.config import DEFAULT, PAYMENT_TYPE, BookConfig
-from duecast.functions.calendar import local_date
+from duecast.functions.calendar import local_date, local_midnight_ms, to_date
 from duecast.sources import schemas
 
 
@@ -43,6 +43,12 @@ def with_value_dates(txns: DataFrame, cfg: BookConfig = DEFAULT) -> DataFrame:
     )
 
 
+def good_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of an ingested table that passed validation, with the table's partition column."""
+    stored = StructType([*schema.fields, StructField("reason", StringType())])
+    return spark.read.schema(stored).parquet(path).where("reason is null").drop("reason")
+
+
 @dataclass
 class Book:
     """The six loan-book tables, read from Parquet with their declared schemas."""
@@ -61,8 +67,30 @@ class Book:
 
     def raw(self, table: str) -> DataFrame:
         """A table exactly as stored, read with its declared schema."""
+        return self._stored(table).select(*schemas.TABLE_SCHEMAS[table].fieldNames())
+
+    def _stored(self, table: str) -> DataFrame:
         schema = schemas.TABLE_SCHEMAS[table]
-        return self.spark.read.schema(schema).parquet(self.paths[table]).select(*schema.fieldNames())
+        if table in self.collapsed:
+            return good_rows(self.spark, self.paths[table], schema)
+        return self.spark.read.schema(schema).parquet(self.paths[table])
+
+    def _ledger(self, since=None, until=None) -> DataFrame:
+        """The ledger with value instants from local midnight of `since` to that of `until`.
+
+        The bounds are literals, so they reach the Parquet scan; in an ingested ledger
+        they also name the partitions to read.
+        """
+        rows = self._stored("loan_transactions")
+        for day, after in ((since, True), (until, False)):
+            if day is None:
+                continue
+            instant = F.timestamp_millis(F.lit(local_midnight_ms(to_date(day), self.cfg.offset_ms)))
+            rows = rows.where(F.col("txn_ts") >= instant if after else F.col("txn_ts") < instant)
+            if "value_month" in rows.columns:
+                month = F.lit(to_date(day).replace(day=1))
+                rows = rows.where(F.col("value_month") >= month if after else F.col("value_month") <= month)
+        return rows.select(*schemas.TABLE_SCHEMAS["loan_transactions"].fieldNames())
 
     # ------------------------------------------------------------ cleaned inputs
 
@@ -96,16 +124,19 @@ class Book:
     def events(self) -> DataFrame:
         return self.raw("reschedule_events")
 
-    def transactions(self, kinds: tuple[str, ...] | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
+    def transactions(
+        self, kinds: tuple[str, ...] | None = None, columns: tuple[str, ...] | None = None, since=None, until=None
+    ) -> DataFrame:
         """One row per txn_id with normalised type `txn_kind`, value date and value month.
 
         With `kinds`, only transactions of those normalised types are kept; the
         filter runs before copies are collapsed, so the shuffle carries fewer rows.
         With `columns`, only those columns (plus txn_id and txn_type) are read:
         copies of a txn_id are exact, so collapsing the projection still leaves one
-        row per transaction, and wide free-text columns are never scanned.
+        row per transaction, and wide free-text columns are never scanned. `since` and
+        `until` (exclusive) bound the value date.
         """
-        txns = self.raw("loan_transactions")
+        txns = self._ledger(since, until)
         if columns is not None:
             keep = ["txn_id", "txn_type"] + [c for c in columns if c not in ("txn_id", "txn_type")]
             txns = txns.select(*keep)
@@ -116,6 +147,6 @@ class Book:
             txns = txns.distinct()
         return with_value_dates(txns, self.cfg)
 
-    def payments(self) -> DataFrame:
+    def payments(self, since=None, until=None) -> DataFrame:
         """Installment payments of the ledger, one row per txn_id, null amounts kept."""
-        return self.transactions((PAYMENT_TYPE,), ("loan_id", "installment_id", "amount", "txn_ts"))
+        return self.transactions((PAYMENT_TYPE,), ("loan_id", "installment_id", "amount", "txn_ts"), since, until)

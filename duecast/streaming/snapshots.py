@@ -1,11 +1,10 @@
 """Continuous merge of arriving monthly snapshot files into the clean panel.
 
-Files land in a folder; each holds whole months. Every micro-batch validates
-its rows, quarantines rejects, and for each month keeps the rows of the most
-recently modified file holding that month, which then replace that month of
-the panel (dynamic partition overwrite). A month that arrives again therefore
-replaces the earlier arrival, and a batch replayed after a restart rewrites
-the same partitions with the same rows. Progress is checkpointed.
+An arrival is what one write put into a folder of its own; it holds whole months, in
+any number of part files. A month belongs to its latest arrival (by modification time,
+then folder). Its parts may come in several micro-batches: they are added to the parts
+already stored, and parts of an older arrival are ignored. Each batch rewrites the
+months it touches, so a batch replayed after a restart gives the same rows.
 """
 
 from __future__ import annotations
@@ -13,26 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.session import write_partitions
+from duecast.session import materialize, read_table, write_partitions
 from duecast.sources import schemas
-from duecast.sources.ingest import SNAPSHOT_COLUMNS, split_snapshots
+from duecast.sources.ingest import SNAPSHOT_COLUMNS, judged_snapshots
+from duecast.sources.tables import good_rows
 
 
-def latest_arrival(batch: DataFrame) -> DataFrame:
-    """Rows of the latest file (by modification time, then path) for each month of the batch."""
-    arrivals = batch.groupBy("month").agg(F.max(F.struct("_mtime", "_file")).alias("_latest"))
-    # One row per month in the batch: the broadcast is bounded by the calendar.
-    kept = batch.join(F.broadcast(arrivals), "month", "inner").where(
-        F.struct("_mtime", "_file") == F.col("_latest")
-    )
-    return kept.drop("_latest")
+def latest_arrival(rows: DataFrame) -> DataFrame:
+    """Rows of the latest arrival of each month; an arrival is as new as its newest part."""
+    parts = rows.groupBy("month", "arrival").agg(F.max("arrived").alias("arrived"))
+    latest = parts.groupBy("month").agg(F.max(F.struct("arrived", "arrival"))["arrival"].alias("_latest"))
+    latest = latest.withColumnRenamed("month", "_month")
+    # One row per month: the broadcast is bounded by the calendar.
+    same = rows["month"].eqNullSafe(latest["_month"]) & (rows["arrival"] == latest["_latest"])
+    return rows.join(F.broadcast(latest), same, "left_semi")
 
 
 def append_snapshot_stream(
     spark: SparkSession,
     landing: str,
     panel: str,
-    quarantine: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -42,15 +41,19 @@ def append_snapshot_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing).select(
         "*",
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
+        F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1).alias("arrival"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_arrival(batch).drop("_mtime", "_file")
-        good, bad = split_snapshots(rows)
-        write_partitions(good, panel, "month")
-        write_partitions(bad, quarantine, "month")
+        rows = batch
+        stored = read_table(spark, panel)
+        if stored is not None:
+            # Bounded by the calendar.
+            months = [r[0] for r in batch.select("month").distinct().collect()]
+            touched = F.col("month").isin([m for m in months if m is not None]) | (F.col("month").isNull() & F.lit(None in months))
+            rows = rows.unionByName(stored.where(touched).select(*batch.columns)).distinct()
+        write_partitions(materialize(judged_snapshots(latest_arrival(rows)), "merged-months"), panel, "month")
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -59,4 +62,4 @@ def append_snapshot_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(schemas.SNAPSHOTS).parquet(panel).select(*SNAPSHOT_COLUMNS)
+    return good_rows(spark, panel, schemas.SNAPSHOTS).select(*SNAPSHOT_COLUMNS)

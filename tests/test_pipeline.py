@@ -1,14 +1,16 @@
 """Ingestion reruns, resumable training builds, and model bundles that reload and score alike."""
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from duecast.plans import models, scoring, training
-from duecast.sources.ingest import ingest_snapshots, ingest_transactions
+from duecast.sources.ingest import ingest_snapshots, ingest_transactions, rejected_rows
 from duecast.sources.tables import Book
+from duecast.streaming.snapshots import append_snapshot_stream
 
 
 @pytest.fixture(scope="module")
@@ -18,17 +20,76 @@ def book(spark, data_root):
 
 def test_ingest_rerun_replaces_instead_of_duplicating(spark, book):
     out = tempfile.mkdtemp(prefix="ingest-")
-    first = ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel", f"{out}/bad").count()
-    again = ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel", f"{out}/bad")
+    first = ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel").count()
+    again = ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel")
     assert again.count() == first
     assert again.groupBy("loan_id", "month").count().where(F.col("count") > 1).count() == 0
-    bad = spark.read.parquet(f"{out}/bad")
-    assert bad.where(F.col("reason").isNull()).count() == 0
-    t1 = ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger", f"{out}/badtx").count()
-    t2 = ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger", f"{out}/badtx")
+    t1 = ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger").count()
+    t2 = ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger")
     assert t2.count() == t1 and t2.select("txn_id").distinct().count() == t1
 
 
+def test_ingest_leaves_nothing_of_what_it_replaces(spark, book):
+    out = tempfile.mkdtemp(prefix="replace-")
+    raw = book.raw("loan_snapshots")
+    march = raw.where("month = '2021-03-01'")
+    raw.write.parquet(f"{out}/all")
+    march.withColumn("principal", F.lit(-1.0)).write.parquet(f"{out}/rejected")
+    before = ingest_snapshots(spark, f"{out}/all", f"{out}/panel").where("month = '2021-03-01'").count()
+    after = ingest_snapshots(spark, f"{out}/rejected", f"{out}/panel")
+    assert before > 0 and after.where("month = '2021-03-01'").count() == 0 and after.count() > 0
+    assert rejected_rows(spark, f"{out}/panel").where("month = '2021-03-01'").count() == march.count()
+    ingest_snapshots(spark, f"{out}/all", f"{out}/panel")
+    assert rejected_rows(spark, f"{out}/panel").where("reason = 'negative principal'").count() == 0
+
+    ledger = book.raw("loan_transactions")
+    ledger.write.parquet(f"{out}/ledger-all")
+    ledger.where("txn_ts < '2020-01-01'").write.parquet(f"{out}/ledger-part")
+    ingest_transactions(spark, f"{out}/ledger-all", f"{out}/ledger")
+    part = ingest_transactions(spark, f"{out}/ledger-part", f"{out}/ledger")
+    assert part.where("txn_ts >= '2020-01-01'").count() == 0 and part.count() > 0
+
+
+def test_month_in_several_files_equals_the_batch_result(spark, book):
+    out = tempfile.mkdtemp(prefix="arrivals-")
+    raw = book.raw("loan_snapshots").where("month >= '2021-02-01'")
+    expected = ingest_snapshots(spark, _written(raw, f"{out}/whole"), f"{out}/batch")
+    for arrival, rows in (("a", raw.where("principal > 3000")), ("b", raw)):
+        rows.repartition(4).write.parquet(f"{out}/landing/{arrival}")
+        merged = append_snapshot_stream(spark, f"{out}/landing/*", f"{out}/panel", f"{out}/progress", max_files_per_trigger=1)
+    assert merged.count() == expected.count() > 0
+    assert merged.exceptAll(expected).count() == 0
+
+
+def _written(df, path):
+    df.write.parquet(path)
+    return path
+
+
+def test_every_loan_that_owes_is_scored(spark, data_root):
+    from duecast.operators import labels, schedule
+    from duecast.plans.features import Features
+
+    book = Book.from_folder(spark, os.path.join(data_root, "sf0.01"))
+    f = Features(book, ["2021-04-01"])
+    owing = labels.scoring_population(f.active, f.inst_stats, f.profile).select("loan_id", "label_month")
+    eligible = labels.eligible_products(book.loans(), book.products()).select("loan_id")
+    still_open = schedule.open_loans(f.active, f.inst_stats).select("loan_id")
+    expected = {r.loan_id for r in owing.join(eligible, "loan_id", "left_semi").join(still_open, "loan_id", "left_semi").collect()}
+    rows = scoring.scoring_rows(book, "2021-04-01").select("loan_id", "loan_tenure", "earlyinst_month").collect()
+    assert len(rows) == len(expected) and {r.loan_id for r in rows} == expected
+    assert any(r.loan_tenure <= 1 for r in rows)
+
+
+def test_payment_windows_reach_the_scan(spark, book):
+    from duecast.plans.features import Features
+
+    f = Features(book, "2021-01-01")
+    for frame in (f.payment_label, f.pivot):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"txn_ts#\d+ >= 20", plan) and re.search(r"txn_ts#\d+ < 20", plan)
+
+
 def test_training_set_resumes_and_equals_stacked_months(spark, book):
     out = tempfile.mkdtemp(prefix="training-")
     one = training.training_set(spark, book, "2021-01-01", 1, out)
@@ -97,7 +158,7 @@ def test_monthly_cycle_resumes_from_written_steps(spark, book):
     first = {(r.loan_id, r.probability) for r in monthly_cycle(spark, book, root, params=params).collect()}
     again = {(r.loan_id, r.probability) for r in monthly_cycle(spark, book, root, params=params).collect()}
     assert first == again and first
-    assert {r.label_month.isoformat() for r in spark.read.parquet(f"{root}/cycle=2021-04-01/scores").collect()} == {
+    assert {r.label_month.isoformat() for r in spark.read.parquet(f"{root}/input=*/cycle=2021-04-01/scores").collect()} == {
         "2021-04-01"
     }
 
@@ -107,8 +168,8 @@ def test_features_from_ingested_tables_equal_raw(spark, book):
     from duecast.plans.features import Features
 
     out = tempfile.mkdtemp(prefix="clean-")
-    ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel", f"{out}/bad")
-    ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger", f"{out}/badtx")
+    ingest_snapshots(spark, book.paths["loan_snapshots"], f"{out}/panel")
+    ingest_transactions(spark, book.paths["loan_transactions"], f"{out}/ledger")
     clean = Book(
         spark,
         dict(book.paths, loan_snapshots=f"{out}/panel", loan_transactions=f"{out}/ledger"),
@@ -116,12 +177,12 @@ def test_features_from_ingested_tables_equal_raw(spark, book):
     )
     raw_f, clean_f = Features(book, "2021-01-01"), Features(clean, "2021-01-01")
     # The ingested panel leaves out rejected rows; compare loans whose rows all passed.
-    rejected = spark.read.parquet(f"{out}/bad").select("loan_id").distinct()
+    rejected = rejected_rows(spark, f"{out}/panel").select("loan_id").distinct()
     a = raw_f.stats.join(rejected, "loan_id", "left_anti")
     b = clean_f.stats.join(rejected, "loan_id", "left_anti")
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    ga = ledger_ops.payment_gaps(raw_f.payments, raw_f.months)
-    gb = ledger_ops.payment_gaps(clean_f.payments, clean_f.months)
+    ga = ledger_ops.payment_gaps(book.payments(), raw_f.months)
+    gb = ledger_ops.payment_gaps(clean.payments(), clean_f.months)
     assert ga.exceptAll(gb).count() == 0 and gb.exceptAll(ga).count() == 0
 
 
