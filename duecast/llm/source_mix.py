@@ -24,7 +24,7 @@ BANDS = 4096
 
 def quality_weight(text: Column) -> Column:
     """1 for plain text, falling to 0.05 as symbols of markup and shouting fill it."""
-    symbols = 1 - F.length(F.translate(text, "#*$%&|<>!", "")) / F.length(text)
+    symbols = 1 - F.try_divide(F.length(F.translate(text, "#*$%&|<>!", "")), F.length(text))
     return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * symbols), F.lit(1.0))
 
 
