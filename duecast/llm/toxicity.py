@@ -141,7 +141,7 @@ def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
     """Learn from the texts of labelled documents (labels: doc_id, toxic 0 or 1).
 
     About `max_rows` labelled documents are used, whatever the size of the corpus:

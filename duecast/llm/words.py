@@ -23,7 +23,7 @@ ALNUM = (_BYTES >= 0x80) | ((_LOWER >= 0x61) & (_LOWER <= 0x7A)) | ((_BYTES >= 0
 SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 
 #: Text handled at once in a task; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
