@@ -41,6 +41,11 @@ def label_months(first, count: int = 1) -> list[date]:
     return [add_months(start, i) for i in range(count)]
 
 
+def months_between_dates(first: date, last: date) -> list[date]:
+    """Month starts from the month of `first` to that of `last`, both included."""
+    return label_months(first, (last.year - first.year) * 12 + last.month - first.month + 1)
+
+
 def as_months(months) -> list[date]:
     """Normalise one month or a sequence of months to a sorted list of month starts."""
     if isinstance(months, (str, date)):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duecast.config import DEFAULT, DEFAULT_LABEL_MONTH, DEFAULT_SCORING_MONTH
 from duecast.functions.calendar import as_months, label_months, month_calendar as _calendar
-from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, TIER_LABELS
+from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, PAYMENT_TYPE
 from duecast.operators import (
     correlation,
     encoding,
@@ -25,6 +25,7 @@ from duecast.operators import (
     labels,
     ledger,
     monitoring,
+    reconciliation,
     sampling,
     schedule,
     segments,
@@ -309,6 +310,20 @@ def baseline_classification_report(spark: SparkSession, folder: str) -> DataFram
     return evaluation.classification_report(baseline_predictions(_features(spark, folder)))
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Installments whose paid date and ledger payments disagree, with the kind of disagreement."""
+    book = Book.from_folder(spark, folder)
+    txns = book.transactions((PAYMENT_TYPE, reconciliation.REVERSAL_TYPE), ("installment_id", "amount", "txn_ts"))
+    return reconciliation.payment_reconciliation(book.installments(), txns)
+
+
+def late_posting_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label month, how many active loans have payment features that changed after the cutoff."""
+    book = Book.from_folder(spark, folder)
+    payments = book.transactions((PAYMENT_TYPE,), ("loan_id", "amount", "txn_ts", "posted_ts"))
+    return reconciliation.late_posting_skew(book.raw("loan_snapshots"), payments, book.cfg)
+
+
 # ---------------------------------------------------------------- segments and preparation
 
 
@@ -395,6 +410,18 @@ def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_snapshots(spark, source, _kept(spark, "panel", source))
 
 
+def snapshot_build(spark: SparkSession, folder: str, first=date(2019, 1, 1), last=date(2021, 3, 1)) -> DataFrame:
+    """Build the month-end snapshot panel from loans and installments and write it partitioned by month."""
+    from duecast.session import write_partitions
+    from duecast.sources.panel import snapshot_panel
+
+    book = Book.from_folder(spark, folder)
+    panel = snapshot_panel(book.loans(), book.installments(), first, last, book.cfg)
+    path = _kept(spark, "built-panel", book.paths["loans"], book.paths["installments"])
+    write_partitions(panel, path, "month", keep_others=False)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
+
+
 def transactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger into the clean transaction table partitioned by value month."""
     from duecast.sources.ingest import ingest_transactions

@@ -76,7 +76,8 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> None:
     assert len(got) == len(expected), f"row counts differ: spark {len(got)} duckdb {len(expected)}"
 
     def key(r):
-        return tuple((x is None, str(x) if not isinstance(x, (int, float)) else f"{float(x):.6e}") for x in r)
+        near = tuple((x is None, str(x) if not isinstance(x, (int, float)) else f"{float(x):.6e}") for x in r)
+        return near, tuple(x for x in r if isinstance(x, int))  # large ids differ only beyond those digits
 
     got.sort(key=key)
     expected.sort(key=key)
