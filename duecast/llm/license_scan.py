@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from duecast.llm.decontamination import _left, with_text_key
 from duecast.llm.words import ALNUM, find_words, slices
+from duecast.session import materialize
 
 GRAM = 3  # words
 #: Words that a notice may have gained or lost between two neighbouring diagonals.
@@ -84,6 +85,8 @@ def find_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame
         .groupBy(*key, (F.col("place") - F.col("template_place")).alias("diagonal"))
         .agg(F.collect_set("template_place").alias("found"))
     )
+    # Both kinds of template are read from the votes, so the texts are scanned once.
+    votes = materialize(votes, "license-votes")
     whole = votes.where("exact and size(found) = runs")
     # Votes on diagonals a few words apart belong to one notice with words added or left out.
     nth = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
