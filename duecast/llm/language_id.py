@@ -65,8 +65,10 @@ class LanguageModel:
         return out
 
 
-def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The probability of every label for every word; sequence i has rows first[i] to first[i + 1] - 1.
+def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of every label for every word, given its whole sequence and given only the words up to it.
+
+    Sequence i has rows first[i] to first[i + 1] - 1.
 
     All sequences take each step together, the longest first, so that those still
     running are always the leading ones.
@@ -83,13 +85,23 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndar
         state = (state[:n] @ step if t else state[:n]) * local[start[:n] + t]
         state /= state.sum(axis=1, keepdims=True)
         out[start[:n] + t] = state
+    forward = out.copy()
     state = np.ones((len(order), scores.shape[1]))
     for t in range(len(running) - 2, -1, -1):
         n = running[t + 1]
         back = (state[:n] * local[start[:n] + t + 1]) @ step.T
         state[:n] = back / back.sum(axis=1, keepdims=True)
         out[start[:n] + t] *= state[:n]
-    return out / out.sum(axis=1, keepdims=True) if len(out) else out
+    return (out / out.sum(axis=1, keepdims=True) if len(out) else out), forward
+
+
+def expected_transitions(share: np.ndarray, forward: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one (from, to), over all sequences."""
+    inside = np.ones(len(share), bool)
+    inside[first[1:] - 1] = False
+    before = np.flatnonzero(inside)
+    step = np.exp(transitions)
+    return step * (forward[before].T @ (share[before + 1] / (forward[before] @ step)))
 
 
 def sample_texts(docs: DataFrame, per_language: int = 300) -> DataFrame:
@@ -146,14 +158,12 @@ def fit(docs: DataFrame, per_language: int = 300, sequences: int = 3000, steps:
     squares, weights = np.full(model.weights.shape, 1e-6), np.zeros(model.weights.shape)
     for _ in range(steps):
         score = np.stack([np.bincount(word, weights[place, k], len(used)) for k in range(len(languages))], axis=1)[of]
-        share = forward_backward(score, first, model.transitions)
+        share, forward = forward_backward(score, first, model.transitions)
         error = np.stack([np.bincount(of, (share - truth)[:, k], len(used)) for k in range(len(languages))], axis=1) / len(token)
         slope = np.stack([np.bincount(place, error[word, k], len(weights)) for k in range(len(languages))], axis=1) + 1e-7 * weights
         squares += slope**2
         weights -= 0.2 * slope / np.sqrt(squares)
-        # Expected transitions, from the probabilities on either side of each step.
-        joint = share[:-1, :, None] * np.exp(model.transitions) * np.exp(score[1:] - score[1:].max(axis=1, keepdims=True))[:, None, :]
-        joint = (joint / joint.sum(axis=(1, 2), keepdims=True))[inside[:-1]].sum(axis=0)
+        joint = expected_transitions(share, forward, first, model.transitions)
         model.transitions += 0.5 * np.clip(np.log((pairs + 1) / (joint + 1)), -1, 1)
     model.weights = weights.astype(np.float32)
     return model
@@ -181,7 +191,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best, score = np.full(len(n), len(model.languages)), np.zeros(len(n))
             runs = (np.zeros(len(n) + 1, np.int64), *[np.empty(0, np.int64)] * 3)
             if known.any():
-                share = forward_backward(model.word_scores(words), words.first, model.transitions)
+                share, _ = forward_backward(model.word_scores(words), words.first, model.transitions)
                 total = np.concatenate([np.zeros((1, share.shape[1])), np.cumsum(share, axis=0)])
                 mean = (total[words.first[1:]] - total[words.first[:-1]])[known] / n[known, None]
                 best[known], score[known] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)

@@ -178,15 +178,20 @@ def test_languages_word_by_word(spark):
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(5)
     first, scores, step = np.array([0, 3, 3, 7]), rng.normal(size=(7, 2)), rng.normal(size=(2, 2))
-    got = language_id.forward_backward(scores, first, step)
+    got, forward = language_id.forward_backward(scores, first, step)
+    follows = np.zeros((2, 2))
     for a, b in ((0, 3), (3, 7)):
-        total, share = 0.0, np.zeros((b - a, 2))
+        total, share, pairs = 0.0, np.zeros((b - a, 2)), np.zeros((2, 2))
         for path in itertools.product(range(2), repeat=b - a):
             p = np.exp(sum(scores[a + k, y] for k, y in enumerate(path)) + sum(step[x, y] for x, y in zip(path, path[1:])))
             total += p
             for k, y in enumerate(path):
                 share[k, y] += p
+            for x, y in zip(path, path[1:]):
+                pairs[x, y] += p
         assert np.allclose(got[a:b], share / total)
+        follows += pairs / total
+    assert np.allclose(language_id.expected_transitions(got, forward, np.array([0, 3, 7]), step), follows)
 
 
 @pytest.mark.parametrize("folder", ["odd"])
