@@ -19,6 +19,7 @@ from duecast.functions.calendar import as_months, label_months, month_calendar a
 from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, PAYMENT_TYPE
 from duecast.operators import (
     correlation,
+    drift,
     encoding,
     evaluation,
     history,
@@ -324,6 +325,13 @@ def late_posting_skew(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.late_posting_skew(book.raw("loan_snapshots"), payments, book.cfg)
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature of 2021-04 has drifted from the three training months."""
+    f = Features(Book.from_folder(spark, folder), [*TRAINING_MONTHS, *as_months(DEFAULT_SCORING_MONTH)], checkpoint=True)
+    is_current = F.col("label_month") == F.lit(DEFAULT_SCORING_MONTH).cast("date")
+    return drift.feature_drift(f.model_features.withColumn("is_current", is_current))
+
+
 # ---------------------------------------------------------------- segments and preparation
 
 

@@ -149,3 +149,26 @@ class Features:
         return self.profile.select("loan_id", "label_month", *cols).join(
             self.tier, ["loan_id", "label_month"], "left"
         )
+
+    @property
+    def model_features(self) -> DataFrame:
+        """Every feature of each active loan on a non-seasonal product, null where a loan has none."""
+        frames = [
+            self.profile.drop("governorate"),
+            self.tenure.drop("first_issue_ms"),
+            self.never,
+            history.months_since_peak_overdue(self.stats),
+            history.wallet_ratio(self.stats),
+            self.tier,
+            self.maturity,
+            schedule.reschedule_features(self.active, self.ev_stats, self.cfg),
+            schedule.early_payment_stats(self.active, self.inst_stats),
+            schedule.next_installment_status(self.active, self.inst, self.events, self.months),
+            schedule.days_to_next_installment(self.active, self.inst_stats),
+            self.pivot,
+            self.cadence,
+        ]
+        out = self.eligible.select("loan_id", "label_month")
+        for frame in frames:
+            out = out.join(frame, ["loan_id", "label_month"], "left")
+        return out
