@@ -50,14 +50,17 @@ def active_loans(snap: DataFrame, months) -> DataFrame:
     )
 
 
-def active_history(snap: DataFrame, months, cfg: BookConfig = DEFAULT) -> DataFrame:
-    """Snapshots before M of the loans active at M, without the excluded months."""
+def active_history(snap: DataFrame, months, cfg: BookConfig = DEFAULT, active: DataFrame | None = None) -> DataFrame:
+    """Snapshots before M of the loans active at M, without the excluded months.
+
+    `active` holds the keys of those loans where they are known already.
+    """
     months = as_months(months)
     rows = snap.where(F.col("month") < F.lit(months[-1]))
     if cfg.excluded_months:
         rows = rows.where(~F.col("month").isin(list(cfg.excluded_months)))
     rows = explode_months(rows, months, lambda m: F.col("month") < m)
-    hist = rows.join(active_loans(snap, months), KEY, "left_semi")
+    hist = rows.join(active_loans(snap, months) if active is None else active, KEY, "left_semi")
     cols = ["loan_id", "month", "label_month"] + [c for c in SNAPSHOT_COLUMNS if c not in ("loan_id", "month")]
     return hist.select(*cols)
 
@@ -70,9 +73,12 @@ def _last_known(c: str) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("month")))
 
 
-def snapshot_stats(snap: DataFrame, months, cfg: BookConfig = DEFAULT) -> DataFrame:
-    """Per active loan and label month, every statistic of its snapshot history."""
-    hist = active_history(snap, months, cfg)
+def snapshot_stats(snap: DataFrame, months, cfg: BookConfig = DEFAULT, active: DataFrame | None = None) -> DataFrame:
+    """Per active loan and label month, every statistic of its snapshot history.
+
+    All of them are smallest or largest values, so repeated snapshot rows change nothing.
+    """
+    hist = active_history(snap, months, cfg, active)
     agg = hist.groupBy(*KEY).agg(
         _first_known("principal").alias("principal"),
         _first_known("beneficiary_type").alias("beneficiary_type"),

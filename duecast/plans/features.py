@@ -57,11 +57,12 @@ class Features:
 
     @property
     def active(self) -> DataFrame:
-        return self._get("active", lambda: history.active_loans(self.snap, self.months))
+        return self._get("active", lambda: history.active_loans(self.book.snapshots(()), self.months))
 
     @property
     def stats(self) -> DataFrame:
-        return self._get("stats", lambda: history.snapshot_stats(self.snap, self.months, self.cfg))
+        snap = self.book.snapshots(copies=True)
+        return self._get("stats", lambda: history.snapshot_stats(snap, self.months, self.cfg, self.active))
 
     @property
     def inst_stats(self) -> DataFrame:
@@ -81,7 +82,7 @@ class Features:
 
     @property
     def tier(self) -> DataFrame:
-        return self._get("tier", lambda: history.tier_at_cutoff(self.snap, self.months))
+        return self._get("tier", lambda: history.tier_at_cutoff(self.book.snapshots(("overdue_tier",)), self.months))
 
     @property
     def maturity(self) -> DataFrame:

@@ -104,8 +104,8 @@ class Book:
     # with a full-row distinct: a hash aggregate without buffers that combines
     # copies map-side, instead of a sort-based first() per column.
 
-    def snapshots(self, columns: tuple[str, ...] | None = None) -> DataFrame:
-        """One row per (loan_id, month), NaN as null.
+    def snapshots(self, columns: tuple[str, ...] | None = None, copies: bool = False) -> DataFrame:
+        """One row per (loan_id, month), NaN as null; with `copies`, repeated rows stay.
 
         With `columns`, only those columns (plus the key) are read; copies are
         exact, so collapsing the projection still leaves one row per key.
@@ -114,7 +114,7 @@ class Book:
         if columns is not None:
             rows = rows.select("loan_id", "month", *[c for c in columns if c not in ("loan_id", "month")])
         rows = nan_to_null(rows)
-        return rows if "loan_snapshots" in self.collapsed else rows.distinct()
+        return rows if copies or "loan_snapshots" in self.collapsed else rows.distinct()
 
     def installments(self) -> DataFrame:
         """One row per installment_id."""

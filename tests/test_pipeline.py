@@ -127,9 +127,45 @@ def test_models_report_and_reload(spark, book, trained):
 
 
 def test_provision_model_beats_a_constant(spark, trained):
-    _, bundle, report = trained
-    acc = {r.segment: r for r in report.collect() if r.row_name == "1"}
-    assert acc["provision"].f1 > 0.0
+    rows = {r.row_name: r for r in trained[2].where("segment = 'provision'").collect()}
+    share = rows["1"].support / (rows["0"].support + rows["1"].support)
+    always_missed = (2 * share / (1 + share) + 0) / 2
+    always_paid = (0 + 2 * (1 - share) / (2 - share)) / 2
+    assert (rows["0"].f1 + rows["1"].f1) / 2 > max(always_missed, always_paid)
+
+
+def test_worklist_and_encoded_rows_cover_every_scored_loan(spark, book, trained):
+    bundle = trained[1]
+    rows = scoring.scoring_rows(book, "2021-04-01")
+    tiers = {r.loan_id: r.overdue_tier for r in rows.collect()}
+    scores = {r.loan_id: r.probability for r in scoring.default_scores(rows, bundle).collect()}
+    worklist = scoring.collection_worklist(rows, bundle).collect()
+    assert {r.loan_id: r.probability for r in worklist} == scores and len(worklist) == len(tiers)
+    assert [(-r.probability, r.loan_id) for r in worklist] == sorted((-r.probability, r.loan_id) for r in worklist)
+    assert all(r.overdue_tier == tiers[r.loan_id] for r in worklist)
+    encoded = scoring.scoring_features(rows, bundle)
+    assert {r.loan_id for r in encoded.select("loan_id").collect()} == set(tiers)
+    for name, model in bundle.models.items():
+        part = encoded.where(F.col("segment") == name).select(*[F.col(f"`{c}`") for c in model.features])
+        assert part.dropna().count() == part.count()
+
+
+def test_training_frames_leave_out_correlated_features(spark, trained):
+    out, bundle, _ = trained
+    frames = models.segment_frames(spark.read.parquet(f"{out}/training"), bundle.vocabulary)
+    for name, (part, features, dropped) in frames.items():
+        assert {r.segment for r in part.select("segment").distinct().collect()} == {name}
+        assert features and set(features) <= set(part.columns) and not set(features) & {*dropped, "label", "loan_id"}
+
+
+def test_approximate_profile_is_near_the_exact_one(spark, book):
+    from duecast.operators.monitoring import approx_table_profile
+
+    snap = book.snapshots(("wallet",))
+    exact = {r.month: r for r in snap.groupBy("month").agg(F.count("*").alias("n"), F.countDistinct("loan_id").alias("loans")).collect()}
+    rows = approx_table_profile(snap).collect()
+    assert len(rows) == len(exact) and all(r.row_count == exact[r.month].n for r in rows)
+    assert all(abs(r.approx_distinct_loans - exact[r.month].loans) <= max(1, 0.05 * exact[r.month].loans) for r in rows)
 
 
 def test_candidate_grid_is_a_seeded_draw():
