@@ -7,7 +7,9 @@ so the others never make a neighbourhood. Each neighbourhood key keeps just its
 earliest lines, so a line with very many variants costs no pairs.
 
 A line goes when the same line, or one within the edit bound, stands earlier: in a
-document with a smaller doc_id, or further up in the same one.
+document with a smaller doc_id, or further up in the same one. The same words count at
+any length; short lines (headings, list items, salutations) are often one word from
+another by chance, so only longer ones are compared with a word changed.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from duecast.llm.lookup import mark_possible
 from duecast.llm.words import SPACED, Runs, Words, find_words, mix, slices
 from duecast.session import materialize
 
-#: Shorter lines (headings, list items, salutations) repeat by chance and stay.
+#: Shorter lines only go when they repeat word for word.
 MIN_WORDS = 10
+#: Lines that make up more than one in so many are joined without a shuffle; there are fewer of them than this.
+COMMON = 1000
 _ROW = ["doc_id", "text_key"]
 
 
@@ -43,18 +47,20 @@ def _line_codes(min_words: int):
         for part in slices(batches):
             row, number, words = _lines(part.column("text"))
             runs, n = Runs(words.codes()), np.diff(words.first)
-            at = np.flatnonzero(n >= min_words)
+            at = np.flatnonzero(n)
             start, end, n = words.first[at], words.first[at + 1], n[at]
+            long = n >= min_words
             halves = []
             # A line meets lines of its own length, and those a word shorter or longer.
             for size in (n, n - 1):
                 for k, (a, b) in enumerate(((start, start + size // 2), (end - size // 2, end))):
                     halves.append(mix(runs.code(a, b) + (2 * size + k).astype(np.uint64)))
-            flat = np.stack(halves, axis=1).ravel().view(np.int64) if len(at) else np.empty(0, np.int64)
+            flat = np.stack(halves, axis=1)[long].ravel().view(np.int64)
+            ends = np.append(0, np.cumsum(4 * long))
             take = pa.array(row[at])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(take), part.column("text_key").take(take), pa.array(number[at], pa.int32()), pa.array(runs.code(start, end).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * 4, pa.int32()), pa.array(flat))],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
                 names=["doc_id", "text_key", "line", "code", "halves"],
             )
 
@@ -144,9 +150,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "text_key", "line")
     distinct = materialize(lines.groupBy("code").agg(F.min(place).alias("place"), F.first("halves").alias("halves"), F.count("*").alias("n")), "distinct-lines")
     near = _near_copies(keyed, distinct).withColumn("near", F.lit(True))
-    known = materialize(distinct.join(near, "code", "left").where("n > 1 or near").select("code", F.col("place").alias("first"), "near"), "repeated-lines")
+    known = materialize(distinct.join(near, "code", "left").where("n > 1 or near").select("code", F.col("place").alias("first"), "near", "n"), "repeated-lines")
+    is_common = F.col("n") > lines.count() / COMMON
+    common, others = F.broadcast(known.where(is_common)), known.where(~is_common)
+    all_lines = lines.select(*_ROW, "line", "code")
+    repeated = all_lines.join(common, "code").unionByName(all_lines.join(common, "code", "left_anti").join(others, "code"))
     return (
-        lines.select(*_ROW, "line", "code").join(known, "code").where(F.col("near") | (place != F.col("first")))
+        repeated.where(F.col("near") | (place != F.col("first")))
         .groupBy(*_ROW).agg(F.collect_set("line").alias("repeated"))
     )
 
@@ -156,7 +166,8 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     All rows and columns stay; `text` loses its repeated lines, and n_lines and n_removed
     (existing columns of these names are replaced) count the lines before and those removed.
-    Lines of fewer than `min_words` words stay. A null text stays null with 0 lines. Rows
+    Lines of fewer than `min_words` words only go when they repeat word for word, and lines
+    without words stay. A null text stays null with 0 lines. Rows
     with the same doc_id and text lose the same lines.
     """
     docs = docs.drop("n_lines", "n_removed")

@@ -114,11 +114,18 @@ def test_lines_with_one_word_different_are_removed(spark):
     variants = [line, line[:7] + ["other"] + line[8:], line[:3] + line[4:], line + ["more"], line[:2] + ["two", "words"] + line[4:]]
     docs = frame(spark, [(i, f"Head\n{' '.join(v)}") for i, v in enumerate(variants)] + [(8, None), (9, ""), (10, "Head")]).withColumn("n_removed", F.lit("clash"))
     rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
-    assert [rows[i].n_removed for i in range(5)] == [0, 1, 1, 1, 0]
-    assert rows[1].text == "Head" and rows[8].text is None and rows[9].text == "" and rows[10].text == "Head"
+    assert [rows[i].n_removed for i in range(5)] == [0, 2, 2, 2, 1]
+    assert rows[0].text.startswith("Head\n") and rows[1].text == "" and rows[8].text is None and rows[9].text == "" and rows[10].text == ""
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_removed_when_they_repeat_word_for_word(spark):
+    texts = ["Read more\n\nSome news", "read  MORE\n\nRead less", "One\nSome news\nOne", " \n\n"]
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(frame(spark, list(enumerate(texts)))).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "\nRead less", "One", " \n\n"]
+    assert [rows[i].n_removed for i in range(4)] == [0, 1, 2, 0]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = []
