@@ -10,6 +10,12 @@ Equal sets are collapsed first. Inside a bucket every member is paired with the
 most central one (whose bands the most documents share) and with its neighbours in
 orders given by other bands, never with all others. Pairs are then checked on the
 full sets, and groups are the connected components of the confirmed links.
+
+That leaves pairs of bucket members in different groups, such as two copies of one page
+among thousands of pages from one template. Two sets that overlap enough share one of
+their rarest shingles, as each has too few others to differ in all of these. So every
+set that shared a bucket is looked up by its rarest shingles, and sets of different
+groups that meet there are checked too. No link between members of a bucket is missed.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +37,9 @@ SHINGLE = 5  # words
 ROWS = 3  # minhashes in a band
 BANDS = 12  # bands in each of the two collections
 
+#: Counters for how common shingles are. Shingles may share one, which only costs time.
+TALLY_BITS = 20
+
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -121,9 +131,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_id = key[-1:], ids[-1:]
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets overlap enough: 100 * intersection >= percent * union."""
-    pairs = materialize(pairs, "pairs")
+def _full_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle codes (id, codes) of all documents in pairs."""
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     paired = mark_possible(docs.select("doc_id", "text"), F.col("doc_id"), ids, F.col("doc_id")).where("_possible").drop("_possible")
 
@@ -133,10 +142,14 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             own = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own, pa.binary())], names=["id", "codes"])
 
-    sets = materialize(
+    return materialize(
         paired.join(ids, "doc_id", "left_semi").mapInArrow(full, "id bigint, codes binary").dropDuplicates(["id"]), "full-sets"
     )
 
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets overlap enough: 100 * intersection >= percent * union."""
+
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -153,6 +166,55 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(linked, "a bigint, b bigint")
 
 
+def _tally(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur in the sets, by the first TALLY_BITS bits of their codes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << TALLY_BITS, np.int64)
+        for batch in batches:
+            for codes in batch.column("codes"):
+                np.add.at(total, np.frombuffer(codes.as_buffer(), np.uint64) >> np.uint64(64 - TALLY_BITS), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], names=["slot", "n"])
+
+    counts = sets.select("codes").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    tally = np.zeros(1 << TALLY_BITS, np.int64)
+    tally[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    return tally
+
+
+def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets in different groups that may overlap enough, found by their rarest shingles."""
+    tally = _tally(sets)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [np.empty(0, np.uint64)], []
+            for value in batch.column("codes"):
+                codes = np.frombuffer(value.as_buffer(), np.uint64)
+                # One more than a set can lack of another that is no larger.
+                size.append(len(codes) - -(-percent * len(codes) // 100) + 1)
+                found.append(codes[np.lexsort((codes, tally[codes >> np.uint64(64 - TALLY_BITS)]))[: size[-1]]])
+            size = np.array(size, np.int64)
+            own = pa.array(np.repeat(np.arange(batch.num_rows), size))
+            place = np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size)
+            n = pc.cast(pc.divide(pc.binary_length(batch.column("codes")), 8), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found).view(np.int64)), batch.column("id").take(own), batch.column("component").take(own), n.take(own), pa.array(place)],
+                names=["code", "id", "component", "n", "place"],
+            )
+
+    grouped = sets.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "codes")
+    rare = materialize(grouped.mapInArrow(rarest, "code bigint, id bigint, component bigint, n bigint, place bigint"), "rarest-shingles")
+    mixed = rare.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("code")
+    rare = materialize(rare.join(mixed, "code"), "shared-shingles")
+    # From its place on, each set must still hold the shingles that both need in common: percent / (100 + percent) of their sizes.
+    x, y = rare.where(f"{100 + percent} * (n - place) >= {2 * percent} * n").alias("x"), rare.alias("y")
+    enough = " and ".join(f"{100 + percent} * ({s}.n - {s}.place) >= {percent} * (x.n + y.n)" for s in "xy")
+    pairs = x.join(y, F.expr(f"x.code = y.code and x.component <> y.component and x.n <= y.n and {enough}"))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of documents (doc_id, text) whose shingle sets overlap by `percent` or more.
 
@@ -171,7 +233,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-sets",
     )
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    groups = materialize(connected_components(_confirm(_candidates(sets.select("id", "bands")), docs, percent)), "groups")
+    pairs = materialize(_candidates(sets.select("id", "bands")), "pairs")
+    full = _full_sets(pairs, docs)
+    links = materialize(_confirm(pairs, full, percent), "confirmed")
+    groups = connected_components(links)
+    more = materialize(_confirm(materialize(_between_groups(full, groups, percent), "pairs-between-groups"), full, percent), "confirmed")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
     named = materialize(
         sets.select("set_a", "set_b", "id").join(groups, "id", "left")
         .select("set_a", "set_b", F.coalesce("component", "id").alias("component")), "set-groups",

@@ -146,6 +146,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in rows)
 
 
+def test_copies_among_pages_of_one_template_are_linked(spark):
+    rng = random.Random(6)
+    template = [f"t{k}" for k in range(180)]
+    texts = []
+    for i in range(400):
+        own = [f"p{i}x{k}" for k in range(18)]
+        changed = list(own)
+        for k in (5, 12):
+            changed[k] = f"new{i}x{k}"
+        at = rng.randrange(180)
+        texts += [" ".join(template[:at] + part + template[at:]) for part in (own, changed)]
+    rows = near_duplicates.near_duplicates(frame(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(800)}
+
+
 def test_url_verdicts(spark):
     urls = [f"http://good{i}.com/page" for i in range(40)] + [f"http://bad{i}.net/es/page" for i in range(40)]
     urls += ["http://good7.org/page", "http://bad7.org/es/page", "http://WWW.Example.com/en/1?x", "https://example.com/en/1#top", None, "nothing", "http://a.com"]
