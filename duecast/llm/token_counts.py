@@ -9,10 +9,13 @@ document it begins in and where that one began, which joins documents that cross
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,21 +23,42 @@ from duecast.session import materialize
 
 #: Bytes of a file that one row holds; a multiple of every identifier width.
 BLOCK_BYTES = 4 << 20
+#: Bytes of a file that Spark may load as one value; longer files are read in ranges.
+WHOLE_BYTES = 128 << 20
 
 
-def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _read_ranges(block_bytes: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, block in zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()):
+                # Arrow knows S3 by one name only.
+                store, name = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path)), safe=":/@"))
+                with store.open_input_file(name) as file:
+                    content = file.read_at(block_bytes, block * block_bytes)
+                yield pa.RecordBatch.from_pydict({"path": pa.array([path]), "block": pa.array([block], pa.int32()), "content": pa.array([content], pa.binary())})
+
+    return read
+
+
+def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """The files of a folder as blocks (file, block, content).
 
-    Spark reads a file as one value, which bounds it to 2 GB; token files are written in
-    shards well below that.
+    Files of any length are read. Spark loads those of up to `whole_bytes` as one value,
+    from any store that it knows. Longer ones are only listed, and each task reads its own
+    byte ranges of them, from the stores that Arrow knows too (local, HDFS, S3, GCS, Azure).
     """
     files = spark.read.format("binaryFile").load(path)
     n = F.ceil(F.col("length") / block_bytes).cast("int")
     block = F.explode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))).alias("block")
-    return files.select("path", "content", block).select(
-        F.regexp_extract("path", r"[^/]*$", 0).alias("file"), "block",
-        F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("content"),
+    blocks = files.where(F.col("length") <= whole_bytes).select("path", "content", block).select(
+        "path", "block", F.substring("content", F.col("block") * block_bytes + 1, F.lit(block_bytes)).alias("content")
     )
+    long = files.where(F.col("length") > whole_bytes).select("path", "length")
+    tasks = long.agg(F.sum(F.ceil(F.col("length") / whole_bytes))).first()[0]
+    if tasks:
+        ranges = long.select("path", block).repartition(int(tasks))
+        blocks = blocks.unionByName(ranges.mapInArrow(_read_ranges(block_bytes), "path string, block int, content binary"))
+    return blocks.select(F.regexp_extract("path", r"[^/]*$", 0).alias("file"), "block", "content")
 
 
 def count_tokens(blocks: DataFrame, end_of_document: int, dtype: str = ">u2") -> DataFrame:

@@ -97,6 +97,16 @@ def test_token_counts_across_blocks(spark):
     assert [r.start for r in found] == [0, 4, 5, 46, 0]
 
 
+def test_token_files_of_any_length(spark, tmp_path):
+    (tmp_path / "short").write_bytes(np.array([7, 7, 9], ">u2").tobytes())
+    with open(tmp_path / "over 2 GB", "wb") as file:  # zeros take no room on the disk
+        for at in (1000, 1 << 30):
+            file.seek(2 * at)
+            file.write(np.array([9], ">u2").tobytes())
+    found = token_counts.count_tokens(token_counts.read_token_files(spark, str(tmp_path)), 9).orderBy("file", "nth").collect()
+    assert [(r.file, r.n_tokens) for r in found] == [("over 2 GB", 1000), ("over 2 GB", (1 << 30) - 1001), ("short", 2)]
+
+
 def test_repeated_words_and_learnt_rules(spark):
     docs = frame(spark, [(i, prose(i, 60) + (" ***" * 20 if i % 3 == 0 else "")) for i in range(300)] + [(900, None), (901, ""), (902, "a b c a b c d"), (903, "x x x x")])
     stats = docs.select("doc_id", *[c.alias(n) for n, c in quality_rules.text_statistics(docs["text"]).items()]).cache()
