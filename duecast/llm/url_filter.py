@@ -1,6 +1,6 @@
 """URL filtering: host and path rules first, then a character language-model ratio.
 
-Two variable-order Markov models, of accepted and of rejected URLs, are counted over
+The rules look at host and path, the models at the whole URL with its query. Two variable-order Markov models, of accepted and of rejected URLs, are counted over
 all URLs that have a label. The chance of a character after up to ORDER others is
 smoothed with the chance after one character fewer, down to a uniform one, so each
 place uses as long a context as the counts support. The verdict compares the mean log
@@ -72,40 +72,40 @@ def _model(grams: DataFrame) -> DataFrame:
 
 
 def url_scores(labelled: DataFrame) -> DataFrame:
-    """Mean log ratio per character of every distinct site (site, verdict: allow, block or null).
+    """Mean log ratio per character of every distinct URL (url, verdict: allow, block or null).
 
-    Returns site, score and limit, the score below which the site looks rejected. The
+    Returns url, score and limit, the score below which the URL looks rejected. The
     limit lies between the mean scores of the two classes, nearer to the tighter one.
     Without examples of both classes, it accepts everything.
     """
-    sites = materialize(labelled.groupBy("site").agg(F.first("verdict").alias("verdict")), "sites")
-    padded = F.concat(F.lit(START * ORDER), "site", F.lit(END))
-    places = sites.select("site", "verdict", padded.alias("text")).select(
-        "site", "verdict", F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - ORDER), lambda i: F.substring("text", i, F.lit(ORDER + 1)))).alias("gram")
+    urls = materialize(labelled.groupBy("url").agg(F.first("verdict").alias("verdict")), "urls")
+    padded = F.concat(F.lit(START * ORDER), "url", F.lit(END))
+    places = urls.select("url", "verdict", padded.alias("text")).select(
+        "url", "verdict", F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - ORDER), lambda i: F.substring("text", i, F.lit(ORDER + 1)))).alias("gram")
     )
     grams = materialize(
         places.groupBy("gram").agg(*[F.count(F.when(F.col("verdict") == v, 1)).alias(n) for v, n in (("allow", "good"), ("block", "bad"))]), "url-grams"
     )
-    scored = materialize(places.join(materialize(_model(grams), "url-ratios"), "gram").groupBy("site").agg(F.first("verdict").alias("verdict"), F.avg("ratio").alias("score")), "site-scores")
+    scored = materialize(places.join(materialize(_model(grams), "url-ratios"), "gram").groupBy("url").agg(F.first("verdict").alias("verdict"), F.avg("ratio").alias("score")), "url-scores")
     of = lambda v, f: f(F.when(F.col("verdict") == v, F.col("score")))
     a, b, s, t = scored.agg(of("allow", F.avg), of("block", F.avg), of("allow", F.stddev_pop), of("block", F.stddev_pop)).first()
     limit = float("-inf") if a is None or b is None else (a * (t + 1e-6) + b * (s + 1e-6)) / (s + t + 2e-6)
-    return scored.select("site", "score", F.lit(limit).alias("limit"))
+    return scored.select("url", "score", F.lit(limit).alias("limit"))
 
 
 def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """Add host, path, rule, verdict (allow or block) and url_score to rows with a url.
 
     URLs that a rule decides are the examples that the two models learn from; the models
-    decide the others. A null url, or one without ://, has an empty host and path and is
-    judged as such. All rows and other columns are kept; existing columns of these names
+    decide the others. A null url, or one without ://, has an empty host and path; the
+    models judge what it says, null as an empty URL. All rows and other columns are kept; existing columns of these names
     are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "url_score")
     rows = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
-    rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("_site", F.concat("host", "path"))
-    scores = url_scores(rows.select(F.col("_site").alias("site"), F.col("_rule.verdict").alias("verdict"))).withColumnRenamed("site", "_site")
+    rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("_url", F.coalesce("url", F.lit("")))
+    scores = url_scores(rows.select(F.col("_url").alias("url"), F.col("_rule.verdict").alias("verdict"))).withColumnRenamed("url", "_url")
     judged = F.when(F.col("score") >= F.col("limit"), "allow").otherwise("block")
-    return rows.join(scores, "_site").select(
+    return rows.join(scores, "_url").select(
         *pages.columns, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", judged).alias("verdict"), F.col("score").alias("url_score")
     )

@@ -182,6 +182,13 @@ def test_url_verdicts(spark):
     assert rows["https://example.com/en/1#top"].verdict == "block" and rows[None].host == "" and rows["http://a.com"].rule is None
 
 
+def test_urls_are_judged_by_their_query_and_without_a_scheme(spark):
+    urls = [f"http://site{i}.com/search?q=physics" for i in range(40)] + [f"http://site{i}.net/es/search?q=casino" for i in range(40)]
+    new = {f"{start}place.org/search?q={word}": verdict for start in ("http://", "") for word, verdict in (("physics", "allow"), ("casino", "block"))}
+    pages = spark.createDataFrame([(u,) for u in [*urls, *new]], "url string")
+    assert {r.url: r.verdict for r in url_filter.filter_urls(pages).collect() if r.url in new} == new
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 5 + i % 20), None, None if i % 50 == 0 else "abc"[min(i % 7, 2)], 0) for i in range(2000)]
     docs = spark.createDataFrame([*rows, (9000, None, None, "a", 0), (9001, "", None, "d", 0)], DOCS)
