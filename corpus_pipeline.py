@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import decontamination, line_dedup, near_duplicates, source_mix, toxicity
-from duecast.llm.lookup import without
+from duecast.llm.lookup import mark_possible, without
 from duecast.session import materialize
 
 MIN_LEFT = 0.1
@@ -42,10 +42,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group that shares 80% of its five-word shingles: the smallest doc_id.
 
-    Rows repeated under one doc_id are one document and stay or go together.
+    Doc_id and text name a row, as ids may be missing (these come last) or repeated. Of
+    rows with the same name, the one with the smallest other columns stays. Documents
+    without words are copies of nothing and all stay.
     """
-    others = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return without(docs, materialize(others, "near-copies"), ["doc_id"])
+    name = ["doc_id", "text_key"]
+    keyed = decontamination.with_text_key(docs)
+    near = near_duplicates.near_duplicates(keyed.select(F.col("text_key").alias("doc_id"), "text"), percent=80)
+    groups = materialize(near.where("n_shingles > 0").select(F.col("doc_id").alias("text_key"), "component_id").distinct(), "text-groups")
+    rows = materialize(keyed.where(F.col("text").rlike(r"[^ \t-\r]")).groupBy(*name).agg(F.count("*").alias("n")), "row-names")
+    first = rows.groupBy("text_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *name, "n")).alias("first"))
+    kept = materialize(first.join(groups, "text_key").groupBy("component_id").agg(F.min("first").alias("first")).select("first.*"), "kept-rows")
+    repeated = kept.where("n > 1").select(*name)
+    changed = materialize(without(rows.select(*name), kept.select(*name), name).unionByName(repeated), "near-copies")
+    possible = mark_possible(keyed, F.struct(*name), repeated, F.struct(*name)).where("_possible")
+    once = possible.groupBy(*name).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    named = repeated.select(*[F.col(c).alias(f"_{c}") for c in name])
+    once = once.join(named, [once[c].eqNullSafe(named[f"_{c}"]) for c in name], "left_semi").select("row.*")
+    return without(keyed, changed, name).select(*docs.columns).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

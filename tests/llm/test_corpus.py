@@ -233,6 +233,13 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(language_id.expected_transitions(got, forward, np.array([0, 3, 7]), step), follows)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (prose(seed, 60) for seed in (21, 22, 23, 24))
+    docs = frame(spark, [(1, a), (1, a), (2, b), (5, f"{b} more"), (5, c), (None, d), (None, d), (None, a), (7, ""), (8, None)])
+    rows = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in rows) == sorted([(1, a), (2, b), (5, c), (0, d), (7, ""), (8, "")])
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_keeps_the_columns_of_documents(spark, data_root, folder):
     path = f"{data_root}/{folder}"
