@@ -142,7 +142,7 @@ def fit(docs: DataFrame, per_language: int = 300, sequences: int = 3000, steps:
     token, target = token.ravel(), target.ravel()
 
     used, of = np.unique(token, return_inverse=True)
-    chosen = Words(np.array([0, len(used)]), words.start[used], words.end[used], words.sums, words.data)
+    chosen = Words(np.array([0, len(used)]), words.start[used], words.end[used], words.data)
     buckets = _word_buckets(chosen)
     size = np.maximum(chosen.end - chosen.start - 2, 0)
     owner = np.repeat(np.arange(len(used)), size)

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import (
+    byte_pairs,
     decontamination,
     language_id,
     license_scan,
     line_dedup,
     near_duplicates,
+    periodic_runs,
     quality_rules,
+    sequence_packing,
     source_mix,
+    token_alignment,
     token_counts,
     toxicity,
     url_filter,
@@ -113,3 +117,30 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_of_files(tokens: DataFrame, names: DataFrame, end_of_document: int) -> DataFrame:
     """Tokens of each document in flat token files, with the id that `names` (file, nth, doc_id) gives it."""
     return token_counts.count_tokens(tokens, end_of_document).join(names, ["file", "nth"]).select("doc_id", "n_tokens", "file", "nth", "start")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, or each piece of a long one, stands in training sequences of 1024 tokens."""
+    pieces = sequence_packing.token_pieces(_table(spark, folder, "documents"), byte_pairs.default_file(), end_of_document=2, max_tokens=1024)
+    return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=1024)
+
+
+def repeating_passages(docs: DataFrame) -> DataFrame:
+    """Passages of documents that repeat the same words over and over: the longest, and digests of all and of the text without repeats."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"), F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how often they agree with the rest of the corpus."""
+    docs = _table(spark, folder, "documents")
+    aligned = token_alignment.align(docs, byte_pairs.default_file(), byte_pairs.default_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return token_alignment.agreement(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

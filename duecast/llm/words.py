@@ -2,7 +2,7 @@
 
 A word is a run of word bytes of the UTF-8 text, so the same code serves words
 of letters and digits (`ALNUM`) and words between white space (`SPACED`). A-Z
-count as a-z. Equal words have equal codes in every task and every run; unequal
+count as a-z unless asked otherwise. Equal words have equal codes in every task and every run; unequal
 words share one with a chance of about 2**-64 per pair.
 """
 
@@ -22,12 +22,11 @@ ALNUM = (_BYTES >= 0x80) | ((_LOWER >= 0x61) & (_LOWER <= 0x7A)) | ((_BYTES >= 0
 #: Every byte but space, tab, line feed, vertical tab, form feed and carriage return.
 SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 
-#: Text handled at once in a task; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+#: Text handled at once in a task. A longer text is handled alone, its bytes in blocks of this size.
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -40,16 +39,29 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mix(_LOWER.astype(np.uint64) * np.uint64(_BASE) + np.uint64(1))
+def _byte_codes(values: np.ndarray) -> np.ndarray:
+    return mix(values.astype(np.uint64) * np.uint64(_BASE) + np.uint64(1))
+
+
+_CODES, _CASED_CODES = _byte_codes(_LOWER), _byte_codes(_BYTES)
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(SLICE_BYTES + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWERS = {_BASE: _powers(_BASE), _INVERSE: _powers(_INVERSE)}
 
 
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES // 2), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+    table = _POWERS[base]
+    if n <= len(table):
+        return table[:n]
+    blocks = [pow(base, k * SLICE_BYTES, 1 << 64) for k in range(-(-n // SLICE_BYTES))]
+    return (np.array(blocks, np.uint64)[:, None] * table[:SLICE_BYTES]).ravel()[:n]
 
 
 @dataclass
@@ -62,14 +74,25 @@ class Words:
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    sums: np.ndarray
     data: np.ndarray
+    fold_case: bool = True
+    _last: tuple = (None, None)
 
     @property
     def row(self) -> np.ndarray:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def _sums(self, k: int) -> np.ndarray:
+        """Sums over the bytes from k on, up to each place of one block; those of the last block are kept."""
+        if self._last[0] != k:
+            part = self.data[k : k + SLICE_BYTES]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            codes = _CODES if self.fold_case else _CASED_CODES
+            np.cumsum(codes[part] * _POWERS[_BASE][: len(part)], dtype=np.uint64, out=sums[1:])
+            self._last = k, sums
+        return self._last[1]
+
     def codes(self, n_bytes: int | None = None) -> np.ndarray:
         """A code for each word, or for its first n_bytes bytes, or for its last if n_bytes is negative."""
         start, end = self.start, self.end
@@ -77,7 +100,18 @@ class Words:
             end = np.minimum(end, start + n_bytes)
         elif n_bytes is not None:
             start = np.maximum(start, end + n_bytes)
-        return mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
+        before, after, shift = (np.empty(len(start), np.uint64) for _ in range(3))
+        total = np.uint64(0)
+        for k in range(0, len(self.data), SLICE_BYTES):
+            sums = self._sums(k)
+            up, down = (np.array([pow(base, k, 1 << 64)], np.uint64) for base in (_BASE, _INVERSE))
+            a, b = np.searchsorted(start, [k, k + len(sums) - 1])
+            before[a:b] = sums[start[a:b] - k] * up + total
+            shift[a:b] = _POWERS[_INVERSE][start[a:b] - k] * down
+            a, b = np.searchsorted(end, [k, k + len(sums) - 1], side="right")
+            after[a:b] = sums[end[a:b] - k] * up + total
+            total = (sums[-1:] * up + total)[0]
+        return mix((after - before) * shift)
 
     def grams(self, n: int, codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all n consecutive words of one text, and the index of the first word of each."""
@@ -118,8 +152,8 @@ def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
-    """Find the words of every text of a column."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, fold_case: bool = True) -> Words:
+    """Find the words of every text of a column. Without `fold_case`, A-Z and a-z have different codes."""
     data, offsets = raw_text(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
@@ -127,18 +161,16 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     breaks[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    return Words(np.searchsorted(start, offsets), start, end, sums, data)
+    return Words(np.searchsorted(start, offsets), start, end, data, fold_case)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about SLICE_BYTES of text each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `size` bytes of text each."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
