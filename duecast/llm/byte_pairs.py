@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where a run of white space too long for the pattern's look-ahead ends; its last character belongs to the next word.
 _LONG_GAP = re.compile(f"(?<=[{_SPACE}]{{1000}})(?=[{_SPACE}][^{_SPACE}])")
@@ -42,6 +42,6 @@ def encode(text: str, path: str) -> np.ndarray:
     """Token identifiers of a text."""
     encoding = _encoding(path)
     try:
-        return encoding.encode_to_numpy(text, disallowed_special=())
+        return np.array(encoding.encode_ordinary(text), np.int64)
     except ValueError:  # the pattern gives up on very long runs of white space
-        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in _LONG_GAP.split(text)])
+        return np.concatenate([np.array(encoding.encode_ordinary(part), np.int64) for part in _LONG_GAP.split(text)])

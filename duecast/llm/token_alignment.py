@@ -49,6 +49,15 @@ def _pieces(model_file: str):
     return model, table, np.array([len(b) for b in table])
 
 
+@lru_cache(maxsize=4)
+def _decimals(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers of so many bits, in rows of 8 bytes, and how many each has."""
+    number = np.arange(1 << bits)
+    digits = np.searchsorted(10 ** np.arange(1, 7), number, side="right") + 1
+    place = np.maximum(digits[:, None] - 1 - np.arange(8), 0)
+    return (number[:, None] // 10**place % 10 + ord("0")).astype(np.uint8), digits
+
+
 def coalesce(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of every token of A and of B, whose ranges each cover all bytes from 0 in order."""
     start = np.concatenate([[0], ends_a[:-1], [0], ends_b[:-1]]) if len(ends_a) else np.empty(0, np.int64)
@@ -71,9 +80,7 @@ def _grouped(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndar
     mark[first_a[1:] + first_b[:-1] - 1] = ord("|")
     ends = first_a[1:] + first_b[1:] - 1
     mark[ends] = ord(";")
-    digits = np.searchsorted(10 ** np.arange(1, 7), token, side="right") + 1
-    place = digits[:, None] - 1 - np.arange(8)
-    text = (token[:, None] // 10 ** np.maximum(place, 0) % 10 + ord("0")).astype(np.uint8)
+    text, digits = (table[token] for table in _decimals(int(token.max()).bit_length()))
     text[np.arange(len(token)), digits] = mark
     size = digits + 1
     size[ends[last]] -= 1
@@ -118,7 +125,7 @@ def align(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
             if len(full):
                 each_a = [encode(" " + texts[k], rank_file) for k in full]
                 counts[0, full], counts[1, full] = [len(x) for x in each_a], [len(coded[k]) for k in full]
-                a, b = np.concatenate(each_a).astype(np.int64), np.concatenate([np.array(coded[k], np.int64) for k in full])
+                a, b = np.concatenate(each_a), np.concatenate([np.array(coded[k], np.int64) for k in full])
                 group_a, group_b = coalesce(np.cumsum(_byte_lengths(rank_file)[a]), np.cumsum(sizes[b]))
                 last = group_a[np.cumsum(counts[0, full]) - 1]
                 counts[2, full] = np.diff(last, prepend=-1)
