@@ -22,6 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.words import ALNUM, find_words, slices
+from duecast.session import materialize
+
+#: Text that one index segment covers.
+SEGMENT_BYTES = 2 << 20
+#: Text of test items that is looked up at once.
+BLOCK_BYTES = 16 << 20
 
 _SEGMENT = "doc_ids array<bigint>, text_keys array<bigint>, first array<bigint>, terms binary, ends binary, places binary"
 _MATCH = "doc_id bigint, text_key bigint, item_id string, first_word bigint, end_word bigint"
@@ -43,7 +49,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=SEGMENT_BYTES):
             words = find_words(part.column("text"), ALNUM)
             codes = words.codes()
             order = np.argsort(codes, kind="stable")
@@ -117,18 +123,19 @@ def search(
     Returns doc_id, text_key, item_id, first_word and end_word (words counted from
     0, end exclusive) for every run of overlapping matches of an item. An item with
     fewer words than the window is looked for whole; one without words matches
-    nothing. The items go to the tasks in blocks of `items_per_block`, each searched
-    against the whole index, so memory doesn't grow with their number.
+    nothing. The items go to the tasks in blocks of `items_per_block`, or fewer long ones.
+    The matches of a block are written before the next is read, so memory doesn't grow
+    with the number of items.
     """
-    spark = index.sparkSession
     rows = items.select(F.col("item_id").cast("string"), "text").where("text is not null")
-    blocks = max(1, math.ceil(rows.count() / items_per_block))
+    n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, math.ceil(n / items_per_block), math.ceil(size / BLOCK_BYTES))
     found = None
     for k in range(blocks):
         phrases = _Phrases(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow(), window)
-        part = index.mapInArrow(_matcher(phrases, slop), _MATCH)
+        part = materialize(index.mapInArrow(_matcher(phrases, slop), _MATCH), "matches")
         found = part if found is None else found.unionByName(part)
-    return found if found is not None else spark.createDataFrame([], _MATCH)
+    return found
 
 
 def _matcher(phrases: _Phrases, slop: int):

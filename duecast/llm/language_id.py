@@ -22,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecast.llm.words import ALNUM, Words, find_words, mix, slices
+from duecast.llm.words import ALNUM, SLICE_BYTES, Words, find_words, mix, slices
 
 AFFIXES = (2, 3, 4, -2, -3, -4)  # bytes from the beginning, or from the end if negative
 BUCKETS = 18  # bits of the hashed feature table
 LENGTH = 24  # words in a training sequence
 UNKNOWN = "und"
+#: Characters of a text that the model learns from; of a longer text, a stretch from anywhere.
+STRETCH = 10_000
+#: Words that the chain runs over at once, and the words around them that it also reads.
+PIECE, CONTEXT = 1024, 64
 
 
 def _word_buckets(words: Words) -> np.ndarray:
@@ -38,6 +42,8 @@ def _word_buckets(words: Words) -> np.ndarray:
 
 def _trigram_buckets(data: np.ndarray) -> np.ndarray:
     """The bucket of the byte trigram that starts at each place."""
+    if len(data) < 3:
+        return np.empty(0, np.int64)
     low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint64)
     code = (low[:-2] << np.uint64(16)) | (low[1:-1] << np.uint64(8)) | low[2:]
     return (mix(code + np.uint64(1 << 32)) >> np.uint64(64 - BUCKETS)).astype(np.int64)
@@ -56,14 +62,35 @@ class LanguageModel:
         out = np.zeros((len(words.start), len(self.languages)))
         for buckets in _word_buckets(words):
             out += self.weights[buckets]
-        if len(words.data) > 2:
-            places = _trigram_buckets(words.data)
-            end = np.maximum(words.start, words.end - 2)
-            for k in range(len(self.languages)):  # one at a time, for memory
+        # A block of words and one language at a time, for memory.
+        cuts = np.unique(np.searchsorted(words.start, np.arange(0, len(words.data) + SLICE_BYTES, SLICE_BYTES)))
+        for a, b in zip(cuts, cuts[1:]):
+            low = words.start[a]
+            places = _trigram_buckets(words.data[low : words.end[b - 1]])
+            start, end = words.start[a:b] - low, np.maximum(words.start[a:b], words.end[a:b] - 2) - low
+            for k in range(len(self.languages)):
                 total = np.append(0.0, np.cumsum(self.weights[places, k], dtype=np.float64))
-                out[:, k] += total[end] - total[words.start]
+                # Words of one or two bytes hold no trigram, also at the end of the text.
+                out[a:b, k] += total[np.minimum(end, len(total) - 1)] - total[np.minimum(start, len(total) - 1)]
         return out
 
+    def word_shares(self, words: Words) -> np.ndarray:
+        """The probability of each language for each word.
+
+        Long texts are cut into pieces. What stands more than CONTEXT words away from a piece
+        doesn't change its labels.
+        """
+        n = np.diff(words.first)
+        count = -(-n // PIECE)
+        own = np.repeat(np.arange(len(n)), count)
+        start = words.first[own] + (np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)) * PIECE
+        end = np.minimum(start + PIECE, words.first[own + 1])
+        low, high = np.maximum(start - CONTEXT, words.first[own]), np.minimum(end + CONTEXT, words.first[own + 1])
+        first = np.append(0, np.cumsum(high - low))
+        word = np.arange(first[-1]) - np.repeat(first[:-1] - low, high - low)
+        share, _ = forward_backward(self.word_scores(words)[word], first, self.transitions)
+        return share[(word >= np.repeat(start, high - low)) & (word < np.repeat(end, high - low))]
+
 
 def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of every label for every word, given its whole sequence and given only the words up to it.
@@ -105,17 +132,20 @@ def expected_transitions(share: np.ndarray, forward: np.ndarray, first: np.ndarr
 
 
 def sample_texts(docs: DataFrame, per_language: int = 300) -> DataFrame:
-    """About per_language texts of every language (all of a rarer one), chosen by a hash of the id."""
+    """About per_language texts of every language (all of a rarer one), chosen by a hash of the id, and at most STRETCH characters of each."""
     known = docs.where("text is not null and lang is not null")
     counts = known.groupBy("lang").agg(F.count("*").alias("_n")).withColumnRenamed("lang", "_lang")
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(share * F.col("_n") < per_language).select("text", "lang")
+    return known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(share * F.col("_n") < per_language).select(
+        F.substring("text", (1 + F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - STRETCH + 1))).cast("int"), F.lit(STRETCH)).alias("text"), "lang"
+    )
 
 
 def fit(docs: DataFrame, per_language: int = 300, sequences: int = 3000, steps: int = 40, seed: int = 7) -> LanguageModel:
     """Learn from documents (doc_id, text, lang): about `per_language` texts of every language there is.
 
-    Rows without a text or a language are left out. Without any, the model knows no language.
+    Of a long text, a stretch of STRETCH characters is used. Rows without a text or a language
+    are left out. Without any, the model knows no language.
     """
     table = sample_texts(docs, per_language).toPandas().sort_values(["lang", "text"]).reset_index(drop=True)
     words = find_words(pa.array(table["text"], pa.string()), ALNUM)
@@ -191,7 +221,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best, score = np.full(len(n), len(model.languages)), np.zeros(len(n))
             runs = (np.zeros(len(n) + 1, np.int64), *[np.empty(0, np.int64)] * 3)
             if known.any():
-                share, _ = forward_backward(model.word_scores(words), words.first, model.transitions)
+                share = model.word_shares(words)
                 total = np.concatenate([np.zeros((1, share.shape[1])), np.cumsum(share, axis=0)])
                 mean = (total[words.first[1:]] - total[words.first[:-1]])[known] / n[known, None]
                 best[known], score[known] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)

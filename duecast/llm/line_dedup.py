@@ -3,11 +3,13 @@
 Lines within one word of each other meet in their deletion neighbourhoods: the line
 itself and every line made by leaving out one word. Equal lines are collapsed first.
 A line can only have a near copy when another line shares its first or its last half,
-so the others never make a neighbourhood. Each neighbourhood key keeps just its
-earliest lines, so a line with very many variants costs no pairs.
+so the others never make a neighbourhood.
 
-A line goes when the same line, or one within the edit bound, stands earlier: in a
-document with a smaller doc_id, or further up in the same one. The same words count at
+A line goes when the same line, or one within the edit bound, stands earlier and stays: in a
+document with a smaller doc_id, or further up in the same one. So text is never lost along
+a chain of small changes. Lines are decided in rounds: one that meets no earlier undecided line
+stays, and the lines around it go. Each neighbourhood key only tells its earliest
+line, so a line with very many variants costs no pairs. The same words count at
 any length; short lines (headings, list items, salutations) are often one word from
 another by chance, so only longer ones are compared with a word changed.
 """
@@ -23,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.decontamination import _left, with_text_key
-from duecast.llm.lookup import mark_possible
+from duecast.llm.lookup import keyed_rows, mark_possible, spread_join
+from duecast.llm.quality_rules import _let
 from duecast.llm.words import SPACED, Runs, Words, find_words, mix, slices
 from duecast.session import materialize
 
@@ -129,18 +132,36 @@ def _near_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = docs.join(chosen, [docs[c].eqNullSafe(chosen[f"_{c}"]) for c in _ROW]).select(*_ROW, "text", "lines")
     kinds = "key bigint, role int, code bigint, doc_id bigint, text_key bigint, line int, words binary"
     hood = materialize(texts.mapInArrow(_neighbourhoods, kinds), "neighbourhoods")
-    place = F.struct("doc_id", "text_key", "line", "code")
-    first = materialize(
-        hood.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, place)).alias(f"first_{r}") for r in range(3)], F.count("*").alias("n")).where("n > 1").drop("n"),
-        "earliest",
-    )
+    pairs = materialize(_decide(hood.select("key", "role", "code", F.struct("doc_id", "text_key", "line", "code").alias("place"))), "removed-by")
+    sequences = hood.where("role = 2").select("code", "words").dropDuplicates(["code"])
+    left = materialize(pairs.join(sequences.select("code", F.col("words").alias("x")), "code"), "removed-words")
+    right = sequences.select(F.col("code").alias("earlier"), F.col("words").alias("y")).join(pairs.select("earlier").distinct(), "earlier", "left_semi")
+    return spread_join(left, right, "earlier").select("code", "x", "y").mapInArrow(_checked, "code bigint")
+
+
+def _met(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """Add the earliest of the other lines that each row's key says is one edit away, or null."""
     # A line meets its equals in role, but a line left whole meets those with a word left out.
+    first = others.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("place"))).alias(f"first_{r}") for r in range(3)])
     met = F.when(F.col("role") == 0, F.col("first_0")).when(F.col("role") == 1, F.col("first_2")).otherwise(F.col("first_1"))
-    pairs = hood.join(first, "key").where(met < place).select("code", met["code"].alias("earlier")).distinct()
-    sequences = hood.where("role = 2").select("code", "words").dropDuplicates(["code"])
-    left = sequences.select("code", F.col("words").alias("x"))
-    right = sequences.select(F.col("code").alias("earlier"), F.col("words").alias("y"))
-    return pairs.join(left, "code").join(right, "earlier").select("code", "x", "y").mapInArrow(_checked, "code bigint").distinct()
+    return rows.join(first, "key").select(*rows.columns, met.alias(name))
+
+
+def _decide(hood: DataFrame) -> DataFrame:
+    """Lines that go, each with one that stays: code and earlier, from neighbourhoods (key, role, code, place)."""
+    meets = hood.groupBy("key").agg(*[F.count_if(F.col("role") == r).alias(f"n{r}") for r in range(3)])
+    rows = materialize(hood.join(meets.where("n0 > 1 or (n1 > 0 and n2 > 0)").select("key"), "key"), "undecided")
+    removed = None
+    while True:
+        stay = _met(rows, rows, "before").groupBy("code").agg(F.max(F.coalesce(F.col("before") < F.col("place"), F.lit(False))).alias("waits")).where("not waits")
+        stay = materialize(rows.join(stay.select("code"), "code"), "staying")
+        near = _met(rows, stay, "by").where(F.col("by.code") != F.col("code")).groupBy("code").agg(F.min("by").alias("by"))
+        gone = materialize(near.select("code", F.col("by.code").alias("earlier")), "going")
+        removed = gone if removed is None else removed.unionByName(gone)
+        decided = stay.select("code").unionByName(gone.select("code")).distinct()
+        rows = materialize(rows.join(decided, "code", "left_anti"), "undecided")
+        if rows.isEmpty():
+            return removed
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -162,7 +183,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Documents without the lines that stand earlier in the corpus, word for word or with one word different.
+    """Documents without the lines that also stand, and stay, earlier in the corpus, word for word or with one word different.
 
     All rows and columns stay; `text` loses its repeated lines, and n_lines and n_removed
     (existing columns of these names are replaced) count the lines before and those removed.
@@ -171,16 +192,16 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with the same doc_id and text lose the same lines.
     """
     docs = docs.drop("n_lines", "n_removed")
-    names = docs.columns
-    kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("repeated", k))
+    text = F.col("row.text")
+    left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated")), lambda k: F.get(lines, k))
+    kept = _let(F.split(text, "\n", -1), left)
     removed = materialize(repeated_lines(docs, min_words), "removed-lines")
-    marked = mark_possible(with_text_key(docs), F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_key"), removed, F.struct(*_ROW))
+    marked = mark_possible(keyed_rows(docs), F.struct(*_ROW), removed, F.struct(*_ROW))
     untouched = marked.where("not _possible").withColumn("repeated", F.lit(None).cast("array<int>"))
     out = untouched.unionByName(_left(marked.where("_possible"), removed, _ROW))
-    return out.withColumns(
-        {
-            "n_lines": F.coalesce(F.size(F.split("text", "\n", -1)) * F.col("text").isNotNull().cast("int"), F.lit(0)),
-            "n_removed": F.coalesce(F.size("repeated") * F.col("repeated").isNotNull().cast("int"), F.lit(0)),
-            "text": F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        }
-    ).select(*names, "n_lines", "n_removed")
+    new_text = F.when(F.col("repeated").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
+    return out.select(
+        *[new_text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+        F.coalesce(F.size(F.split(text, "\n", -1)) * text.isNotNull().cast("int"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("repeated") * F.col("repeated").isNotNull().cast("int"), F.lit(0)).alias("n_removed"),
+    )

@@ -50,6 +50,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     )
 
 
+def _measured(docs: DataFrame, seed: int, *kept: Column) -> DataFrame:
+    """Documents with their size and their sampling key, whose logarithm falls into a band."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
+    return docs.select(
+        *kept, F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        (-F.log((bits + 0.5) / float(1 << 53)) / quality_weight(F.col("text"))).alias("key"),
+    ).withColumn("band", F.floor(F.log("key") * BANDS))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
     """How often the mix takes each document (doc_id, text, source).
 
@@ -58,15 +68,27 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
     without words are taken as often as their neighbours but add nothing. A document at
     the edge of the budget is taken if that brings the source nearer to its target.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
-    rows = materialize(
-        docs.select(
-            F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-            (-F.log((bits + 0.5) / float(1 << 53)) / quality_weight(F.col("text"))).alias("key"),
-        ).withColumn("band", F.floor(F.log("key") * BANDS)),
-        "document-keys",
+    rows = materialize(_measured(docs, seed), "document-keys")
+    return _taken(rows, _source_plans(rows, weights, max_epochs)).select(
+        "doc_id", "text_key", "source", "size", "source_size", "target", "epochs", (F.col("epochs") * F.col("size")).alias("taken")
     )
+
+
+def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
+    """The documents that the mix takes, with all columns and `epochs`, the times each is taken.
+
+    An existing column `epochs` is replaced. Every row is decided by itself, so of equal rows
+    just as many stay as the mix takes. Texts aren't shuffled, but for the few at the edge of a budget.
+    """
+    plans = _source_plans(materialize(_measured(docs, seed), "document-keys"), weights, max_epochs)
+    rows = _measured(docs, seed, F.struct("*").alias("row"))
+    kept = [F.col("epochs") if c.lower() == "epochs" else F.col("row")[c].alias(c) for c in docs.columns]
+    added = [] if any(c.lower() == "epochs" for c in docs.columns) else ["epochs"]
+    return _taken(rows, plans).where("epochs > 0").select(*kept, *added)
+
+
+def _source_plans(rows: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:
+    """For each source its target, whole passes, and the band of the key in which the rest of its budget ends."""
     bands = materialize(rows.groupBy("source", "band").agg(F.sum("size").alias("size")), "key-bands")
     targets = source_targets(bands.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -80,13 +102,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
         .where(F.col("before") < F.col("rest")).groupBy("source").agg(F.max(F.struct("band", "before")).alias("edge"))
         .select(F.col("source").alias("_source"), "edge.*").withColumnRenamed("band", "last_band")
     )
-    plan = materialize(targets.join(edge, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"), "source-plans").withColumnRenamed("source", "_source")
-    planned = rows.join(plan, rows["source"].eqNullSafe(plan["_source"])).drop("_source")
+    plans = targets.join(edge, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    return materialize(plans, "source-plans")
+
+
+def _taken(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add `epochs` and the columns of its source's plan to each row."""
+    plans = plans.withColumnRenamed("source", "_source")
+    planned = rows.join(plans, rows["source"].eqNullSafe(plans["_source"])).drop("_source")
     at_edge = F.coalesce(F.col("band") == F.col("last_band"), F.lit(False))
     ahead = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1))
     inside = planned.where(at_edge).withColumn("start", F.col("before") + F.coalesce(ahead, F.lit(0)))
     extra = inside.withColumn("extra", (F.col("start") + F.col("size") / 2 <= F.col("rest")).cast("int")).drop("start")
     others = planned.where(~at_edge).withColumn("extra", F.coalesce(F.col("band") < F.col("last_band"), F.lit(False)).cast("int"))
-    return others.unionByName(extra).withColumn("epochs", (F.col("whole") + F.col("extra")).cast("int")).select(
-        "doc_id", "text_key", "source", "size", "source_size", "target", "epochs", (F.col("epochs") * F.col("size")).alias("taken")
-    )
+    return others.unionByName(extra).withColumn("epochs", (F.col("whole") + F.col("extra")).cast("int"))

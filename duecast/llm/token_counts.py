@@ -41,7 +41,7 @@ def _read_ranges(block_bytes: int):
 
 
 def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
-    """The files of a folder as blocks (file, block, content).
+    """The files of a folder as blocks (file, block, content), where file is the whole path.
 
     Files of any length are read. Spark loads those of up to `whole_bytes` as one value,
     from any store that it knows. Longer ones are only listed, and each task reads its own
@@ -58,7 +58,7 @@ def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BY
     if tasks:
         ranges = long.select("path", block).repartition(int(tasks))
         blocks = blocks.unionByName(ranges.mapInArrow(_read_ranges(block_bytes), "path string, block int, content binary"))
-    return blocks.select(F.regexp_extract("path", r"[^/]*$", 0).alias("file"), "block", "content")
+    return blocks.select(F.col("path").alias("file"), "block", "content")
 
 
 def count_tokens(blocks: DataFrame, end_of_document: int, dtype: str = ">u2") -> DataFrame:

@@ -33,6 +33,8 @@ PRIOR_TOKENS = 8.0
 #: What every word costs a segment, in log-odds, so that segments end where the evidence does.
 WORD_COST = 2.0
 MIN_SURPRISE = 3.0
+#: Different words of one text that the model learns from; of a longer text, about so many are drawn.
+SAMPLED_WORDS = 20_000
 
 
 def _units(words: Words) -> np.ndarray:
@@ -135,29 +137,33 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(scored, schema)
 
 
-def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
-    """About max_rows labelled ids, chosen by a hash of the id (all of them when there are fewer)."""
-    share = min(1.0, max_rows / max(1, labels.count()))
-    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+def sample_labels(labels: DataFrame, max_rows: int) -> tuple[DataFrame, dict[int, float]]:
+    """About max_rows / 2 labelled ids of each class (all of a rarer one), by a hash of the id, and the share of each class drawn."""
+    shares = {r["toxic"]: min(1.0, max_rows / 2 / r["n"]) for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), shares
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
     """Learn from the texts of labelled documents (labels: doc_id, toxic 0 or 1).
 
-    About `max_rows` labelled documents are used, whatever the size of the corpus:
-    two thirds for the word scores, one third for the calibration. Rows without an
-    id, a text or a label are left out. Without toxic examples, everything scores near 0.
+    About `max_rows` labelled documents are used, whatever the size of the corpus, half of
+    them toxic if there are as many: two thirds for the word scores, one third for the
+    calibration, which is then corrected for the share of each class that was drawn. Rows
+    without an id, a text or a label are left out. Without toxic examples, everything
+    scores near 0.
     """
-    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
-    chosen = sample_labels(known, max_rows).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    chosen, shares = sample_labels(materialize(known, "known-labels"), max_rows)
     rows = materialize(
         docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .dropDuplicates(["text"])
         .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3)) == 0).alias("held_back")),
         "toxicity-sample",
     )
-    model = _token_model(rows.where("not held_back"))
-    return _calibrate(model, rows.where("held_back"))
+    model = _calibrate(_token_model(rows.where("not held_back")), rows.where("held_back"))
+    model.intercept += math.log(shares.get(0, 1.0) / shares.get(1, 1.0))
+    return model
 
 
 def _token_model(rows: DataFrame) -> ToxicityModel:
@@ -168,6 +174,8 @@ def _token_model(rows: DataFrame) -> ToxicityModel:
             units = _units(words)
             # A word counts once for each text, so that repetitive texts weigh no more than others.
             once = np.unique(mix(units[:, -1]) + words.row.astype(np.uint64), return_index=True)[1]
+            share = SAMPLED_WORDS / np.maximum(np.bincount(words.row[once], minlength=part.num_rows), SAMPLED_WORDS)
+            once = once[mix(units[once, -1]) / 2.0**64 <= share[words.row[once]]]
             columns = [pa.array(u.view(np.int64)) for u in units[once].T.copy()]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(toxic[once], pa.int32())], names=["a", "b", "c", "toxic"])
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from duecast.llm import (
     line_dedup,
     near_duplicates,
     quality_rules,
+    queries,
     source_mix,
     token_counts,
     toxicity,
     url_filter,
 )
+from duecast.llm.words import ALNUM, find_words
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 WORDS = ["river", "stone", "lamp", "paper", "cloud", "green", "seven", "door", "table", "winter", "salt", "moon"]
@@ -84,6 +87,27 @@ def test_license_notices(spark):
     assert rows[None].base_labels == "cc-by-nc" and rows[3].n_words == 0 and rows[4].labels == rows[5].labels == ""
 
 
+def test_near_equal_licenses_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "You can redistribute it and/or modify it under the terms of the GNU{} General Public License as published by the Free Software Foundation"
+    notices = {
+        "cc-by": creative.format(""), "cc-by-sa": creative.format("-ShareAlike"), "cc-by-nc": creative.format("-NonCommercial"),
+        "cc-by-nc-sa": creative.format("-NonCommercial-ShareAlike"), "cc-by-nd": creative.format("-NoDerivatives"),
+        "gpl": gnu.format(""), "lgpl": gnu.format(" Lesser"), "agpl": gnu.format(" Affero"),
+    }
+    texts, expected = [], []
+    for label, notice in notices.items():
+        words = notice.split()
+        # The notice as it is, and with one word added at any place.
+        for k in range(len(words)):
+            texts.append(f"{prose(k, 9)} {' '.join(words[:k] + ['gladly'] * (k > 0) + words[k:])} {prose(k, 9)}")
+            expected.append(label)
+    texts += [f"{notices['gpl']} {prose(1, 30)} {notices['cc-by-nc']}", creative.format(" No-Derivatives")]
+    expected += ["cc-by-nc,gpl", "cc-by-nd"]
+    rows = {r.doc_id: r.labels for r in license_scan.license_report(frame(spark, list(enumerate(texts)))).collect()}
+    assert [rows[k] for k in range(len(texts))] == expected
+
+
 def test_token_counts_across_blocks(spark):
     lengths = {"a": [3, 0, 40, 5], "b": [100], "c": []}
     rows = []
@@ -104,7 +128,15 @@ def test_token_files_of_any_length(spark, tmp_path):
             file.seek(2 * at)
             file.write(np.array([9], ">u2").tobytes())
     found = token_counts.count_tokens(token_counts.read_token_files(spark, str(tmp_path)), 9).orderBy("file", "nth").collect()
-    assert [(r.file, r.n_tokens) for r in found] == [("over 2 GB", 1000), ("over 2 GB", (1 << 30) - 1001), ("short", 2)]
+    assert [(r.file.split("/")[-1], r.n_tokens) for r in found] == [("over 2 GB", 1000), ("over 2 GB", (1 << 30) - 1001), ("short", 2)]
+
+
+def test_token_files_of_equal_names(spark, tmp_path):
+    for folder, size in (("a", 3), ("b", 5)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0").write_bytes(np.array([7] * size + [9], ">u2").tobytes())
+    found = token_counts.count_tokens(token_counts.read_token_files(spark, f"{tmp_path}/*"), 9).collect()
+    assert sorted((r.nth, r.n_tokens) for r in found) == [(0, 3), (0, 5)] and len({r.file for r in found}) == 2
 
 
 def test_repeated_words_and_learnt_rules(spark):
@@ -201,6 +233,16 @@ def test_mix_meets_targets(spark):
     assert mixed.sort_values("doc_id")["taken"].tolist() == again.sort_values("doc_id")["taken"].tolist()
 
 
+def test_mix_of_repeated_rows(spark):
+    rows = [(i // 3, prose(i // 3, 9), None, "a", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({"epochs": F.lit("clash"), "key": F.lit("clash")})
+    taken = source_mix.take_mix(docs, weights=(1,), max_epochs=0.5)
+    # Half of the words are taken, so about half of the equal rows are.
+    assert 295 <= taken.count() <= 305 and taken.columns == docs.columns and {r.epochs for r in taken.collect()} == {1}
+    mixed = source_mix.mix_sources(docs, weights=(1,), max_epochs=0.5)
+    assert mixed.where("epochs > 0").count() == taken.count()
+
+
 def test_languages_word_by_word(spark):
     letters = {"aa": "bdfgkaeiou", "bb": "lmnrszxyäö"}
     word = lambda rng, lang: "".join(rng.choices(letters[lang], k=rng.randrange(3, 8)))
@@ -240,6 +282,20 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in rows) == sorted([(1, a), (2, b), (5, c), (0, d), (7, ""), (8, "")])
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    item = prose(31, 15)
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(i, f"{prose(100 + i, 40)} {i}") for i in range(20)]
+    docs = frame(spark, [*clean, (30, f"{prose(7, 20)} {item} {prose(8, 9)}"), (31, None), (32, "")])
+    docs = docs.withColumns({"text_key": F.lit("mine"), "row": F.lit(5), "_possible": F.lit("x")})
+    stages = dict(corpus_pipeline.STAGES)
+    for name, gone in (("line_dedup", set()), ("near_duplicates", set()), ("decontamination", {30})):
+        out = stages[name](spark, docs, str(tmp_path))
+        rows = out.collect()
+        assert out.columns == docs.columns and {r.doc_id for r in rows} == {*range(20), 30, 31, 32} - gone
+        assert {(r.text_key, r.row, r._possible) for r in rows} == {("mine", 5, "x")}
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_pipeline_keeps_the_columns_of_documents(spark, data_root, folder):
     path = f"{data_root}/{folder}"
@@ -247,3 +303,38 @@ def test_pipeline_keeps_the_columns_of_documents(spark, data_root, folder):
     out = corpus_pipeline.run(spark, path)
     assert out.columns == [*docs.columns, "epochs"] and 0 < out.count() < docs.count()
     assert re.match(r"^[1-3]+$", "".join(str(r.epochs) for r in out.select("epochs").distinct().collect()))
+
+
+def test_pieces_of_a_long_text_are_labelled_like_the_whole():
+    rng = np.random.default_rng(4)
+    model = language_id.LanguageModel(["a", "b", "c"], rng.normal(size=(1 << language_id.BUCKETS, 3)).astype(np.float32) / 4, 3 * np.eye(3))
+    found = find_words(pa.array([prose(1, 5000), "", prose(2, 7), prose(3, 1024)]), ALNUM)
+    whole, _ = language_id.forward_backward(model.word_scores(found), found.first, model.transitions)
+    assert np.allclose(model.word_shares(found), whole, atol=1e-6)
+
+
+def test_rare_toxic_labels_are_all_drawn(spark):
+    labels = spark.range(20000).selectExpr("id as doc_id", "int(id % 1000 = 0) as toxic")
+    chosen, shares = toxicity.sample_labels(labels, 1000)
+    assert chosen.where("toxic = 1").count() == 20 and 400 < chosen.where("toxic = 0").count() < 600
+    assert shares[1] == 1 and abs(shares[0] - 500 / 19980) < 1e-9
+
+
+def test_a_text_of_50_million_characters(spark, tmp_path):
+    item = prose(41, 15)
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    small = frame(spark, [(i, prose(i, 60) + " zorgface blarghead" * (i % 4 == 0)) for i in range(200)])  # made-up insults
+    part = "".join(f"{w}{k}\n" if k % 9 == 0 else f"{w} " for k, w in enumerate(prose(42, 800_000).split()))
+    notice = "Released under the MIT License"
+    long = spark.createDataFrame([(1000, "en")], "doc_id bigint, lang string").select(
+        "doc_id", F.concat(F.repeat(F.lit(part), 50_000_000 // len(part)), F.lit(f"\n{notice} {item}")).alias("text"), "lang", F.lit("a").alias("source"), F.lit(0).cast("bigint").alias("n_chars")
+    )
+    small.unionByName(long).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(200).selectExpr("id as doc_id", "int(id % 4 = 0) as toxic", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    result = lambda query: query(spark, str(tmp_path)).where("doc_id = 1000").first()
+    assert result(queries.document_languages).lang_pred == "en"
+    assert result(queries.benchmark_overlap).n_hit == 15
+    assert result(queries.document_toxicity).predicted == 0
+    assert result(queries.license_notices).base_labels == "mit"
+    assert result(queries.near_duplicate_documents).kept
+    assert result(queries.documents_without_repeated_lines).n_removed > 0
