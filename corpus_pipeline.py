@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm import decontamination, line_dedup, near_duplicates, source_mix, toxicity
-from duecast.llm.lookup import mark_possible, without
+from duecast.llm.lookup import keyed_rows, mark_possible, without
 from duecast.session import materialize
 
 MIN_LEFT = 0.1
@@ -47,19 +47,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     without words are copies of nothing and all stay.
     """
     name = ["doc_id", "text_key"]
-    keyed = decontamination.with_text_key(docs)
-    near = near_duplicates.near_duplicates(keyed.select(F.col("text_key").alias("doc_id"), "text"), percent=80)
+    keyed = keyed_rows(docs)
+    near = near_duplicates.near_duplicates(keyed.select(F.col("text_key").alias("doc_id"), "row.text"), percent=80)
     groups = materialize(near.where("n_shingles > 0").select(F.col("doc_id").alias("text_key"), "component_id").distinct(), "text-groups")
-    rows = materialize(keyed.where(F.col("text").rlike(r"[^ \t-\r]")).groupBy(*name).agg(F.count("*").alias("n")), "row-names")
+    rows = materialize(keyed.where(F.col("row.text").rlike(r"[^ \t-\r]")).groupBy(*name).agg(F.count("*").alias("n")), "row-names")
     first = rows.groupBy("text_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *name, "n")).alias("first"))
     kept = materialize(first.join(groups, "text_key").groupBy("component_id").agg(F.min("first").alias("first")).select("first.*"), "kept-rows")
     repeated = kept.where("n > 1").select(*name)
     changed = materialize(without(rows.select(*name), kept.select(*name), name).unionByName(repeated), "near-copies")
     possible = mark_possible(keyed, F.struct(*name), repeated, F.struct(*name)).where("_possible")
-    once = possible.groupBy(*name).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    once = possible.groupBy(*name).agg(F.min("row").alias("row"))
     named = repeated.select(*[F.col(c).alias(f"_{c}") for c in name])
-    once = once.join(named, [once[c].eqNullSafe(named[f"_{c}"]) for c in name], "left_semi").select("row.*")
-    return without(keyed, changed, name).select(*docs.columns).unionByName(once)
+    once = once.join(named, [once[c].eqNullSafe(named[f"_{c}"]) for c in name], "left_semi").select("row")
+    return without(keyed, changed, name).select("row").unionByName(once).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,15 +67,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     index = materialize(decontamination.build_index(docs), "postings")
     found = decontamination.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
     found = materialize(found.select("doc_id", "text_key").distinct(), "contaminated")
-    return without(decontamination.with_text_key(docs), found, ["doc_id", "text_key"]).select(*docs.columns)
+    return without(keyed_rows(docs), found, ["doc_id", "text_key"]).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the mix takes, with `epochs`, the number of times it does."""
-    plan = source_mix.mix_sources(docs).where("epochs > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "epochs").distinct()
-    docs = docs.drop("epochs")
-    same = docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_key"])
-    return docs.join(plan, same).drop("_id", "_key")
+    return source_mix.take_mix(docs)
 
 
 STAGES = [

@@ -18,6 +18,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("duecast-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
