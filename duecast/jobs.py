@@ -440,17 +440,12 @@ def transactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the installment table with reschedule and postponement counts."""
-    from duecast.session import work_dir
     from duecast.sources.ingest import ingest_schedule
 
     root = folder.rstrip("/")
-    return ingest_schedule(
-        spark,
-        f"{root}/installments.parquet",
-        f"{root}/reschedule_events.parquet",
-        work_dir(spark, "schedule", "installments"),
-        work_dir(spark, "quarantine", "reschedule_events"),
-    )
+    sources = f"{root}/installments.parquet", f"{root}/reschedule_events.parquet"
+    out = _kept(spark, "schedule", *sources)
+    return ingest_schedule(spark, *sources, f"{out}/installments", f"{out}/rejected-events")
 
 
 # ---------------------------------------------------------------- training, models and scoring
@@ -603,3 +598,26 @@ def score_backtest(spark: SparkSession, folder: str) -> DataFrame:
     bundle, _ = models.train_segment_models(rows)
     held_out = training.training_month(book, "2021-03-01")
     return scoring.score_backtest(held_out, bundle)
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of 2021-02 and 2021-03 as probabilities, by models trained on 2020-11 to 2021-01, with the labels that followed.
+
+    A summary per month and segment is written beside the models.
+    """
+    from duecast.plans import calibration, models, training
+    from duecast.session import materialize
+
+    book = Book.from_folder(spark, folder)
+    root = _kept(spark, "calibration", *book.paths.values())
+    bundle, _ = models.train_segment_models(training.training_set(spark, book, "2020-11-01", 3, f"{root}/training"))
+    scores = materialize(calibration.calibrated_scores(book, label_months("2021-02-01", 2), bundle), "calibrated-scores")
+    calibration.calibration_summary(scores).write.mode("overwrite").parquet(f"{root}/summary")
+    return scores
+
+
+def tune_segment_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Race 40 candidate parameter sets for each risk segment on the training set, and report how far each came."""
+    from duecast.plans import models, tuning
+
+    return tuning.tune_segments(training_set(spark, folder), models.candidate_grid(40))

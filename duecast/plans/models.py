@@ -112,6 +112,8 @@ class SegmentModel:
     params: dict
     model: GBTClassificationModel | None = None
     report: list[dict] = field(default_factory=list)
+    # Shares of the training rows of both labels that rebalancing kept.
+    kept: dict = field(default_factory=lambda: {"missed": 1.0, "paid": 1.0})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Probability of label 1 and the predicted label for each row."""
@@ -131,7 +133,7 @@ class ModelBundle:
         manifest = {
             "vocabulary": json.loads(self.vocabulary.to_json()),
             "segments": {
-                seg: {"features": m.features, "dropped": m.dropped, "params": m.params, "report": m.report}
+                seg: {"features": m.features, "dropped": m.dropped, "params": m.params, "report": m.report, "kept": m.kept}
                 for seg, m in self.models.items()
             },
         }
@@ -147,7 +149,7 @@ class ModelBundle:
         models = {}
         for seg, d in manifest["segments"].items():
             models[seg] = SegmentModel(
-                seg, d["features"], d["dropped"], d["params"], GBTClassificationModel.load(f"{path}/{seg}"), d["report"]
+                seg, d["features"], d["dropped"], d["params"], GBTClassificationModel.load(f"{path}/{seg}"), d["report"], d["kept"]
             )
         return cls(vocab, models)
 
@@ -182,6 +184,10 @@ def segment_frames(rows: DataFrame, vocab: Vocabulary, cfg: BookConfig = DEFAULT
     return out
 
 
+def _label_counts(rows: DataFrame) -> dict[int, int]:
+    return {int(r["label"]): r["count"] for r in rows.groupBy("label").count().collect()}
+
+
 def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[str], cfg: BookConfig,
                  params: dict, seed: int) -> SegmentModel:
     """Split, rebalance, fit and evaluate one segment's model."""
@@ -189,17 +195,20 @@ def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[s
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     ratio = cfg.undersample_ratios.get(seg)
+    before = _label_counts(train) if ratio is not None else None
     if ratio is not None:
         train = sampling.undersample(train, ratio, KEY, seed=seed)
     fit_rows = assemble(train, features).select("features", F.col("label").cast("double")).persist()
     # Build the cache before fitting: the learner reads its input several times and
     # zips those reads, so every read must see the same partitions.
-    fit_rows.count()
+    after = _label_counts(fit_rows)
     try:
         model = gbt(params, cfg.model_seed).fit(fit_rows)
     finally:
         fit_rows.unpersist()
     seg_model = SegmentModel(seg, features, dropped, params, model)
+    if before:
+        seg_model.kept = {name: after.get(label, 0) / before[label] if before.get(label) else 1.0 for name, label in (("missed", 1), ("paid", 0))}
     scored = seg_model.score(test).select("label", F.col("prediction").cast("int"))
     seg_model.report = [r.asDict() for r in evaluation.classification_report(scored).collect()]
     return seg_model

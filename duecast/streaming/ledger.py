@@ -34,14 +34,16 @@ def _new_rows(spark: SparkSession, rows: DataFrame, table: str, months: list) ->
     return rows.join(seen, "txn_id", "left_anti")
 
 
-def _ledger_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+def ledger_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Ledger files as they arrive."""
     reader = spark.readStream.schema(schemas.TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand all that has arrived since the checkpoint to `handler`, batch by batch."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -74,7 +76,7 @@ def ingest_transaction_stream(
         new_bad = _new_rows(spark, bad, quarantine, bad_months)
         write_partitions(new_bad, quarantine, "value_month", mode="append")
 
-    _run(_ledger_stream(spark, landing, max_files_per_trigger), upsert, checkpoint)
+    run_stream(ledger_stream(spark, landing, max_files_per_trigger), upsert, checkpoint)
     return spark.read.parquet(table).select(*LEDGER_COLUMNS)
 
 
@@ -114,5 +116,5 @@ def monthly_collections_stream(
         stored = spark.read.parquet(payments_store).where(F.col("value_month").isin(months))
         write_partitions(monthly_payments(stored).select(*COLLECTION_COLUMNS), result, "value_month")
 
-    _run(_ledger_stream(spark, landing, max_files_per_trigger), upsert, checkpoint)
+    run_stream(ledger_stream(spark, landing, max_files_per_trigger), upsert, checkpoint)
     return spark.read.parquet(result).select(*COLLECTION_COLUMNS)

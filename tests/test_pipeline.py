@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from duecast import jobs
 from duecast.plans import models, scoring, training
 from duecast.sources.ingest import ingest_snapshots, ingest_transactions, rejected_rows
 from duecast.sources.tables import Book
@@ -239,3 +240,9 @@ def test_held_out_month_scores_rank_missed_loans_higher(spark, book):
     scored = scoring.default_scores(held_out, bundle, keep=("label",)).where(F.col("segment") == "provision")
     means = {r.label: r.p for r in scored.groupBy("label").agg(F.avg("probability").alias("p")).collect()}
     assert means[1] > means[0]
+
+
+def test_schedules_of_two_folders_stay_apart(spark, data_root):
+    first = jobs.schedule_ingest(spark, os.path.join(data_root, "sf0.001"))
+    before = first.count()
+    assert jobs.schedule_ingest(spark, os.path.join(data_root, "odd")).count() != before == first.count()
