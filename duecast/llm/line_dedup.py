@@ -150,7 +150,9 @@ def _met(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
 def _decide(hood: DataFrame) -> DataFrame:
     """Lines that go, each with one that stays: code and earlier, from neighbourhoods (key, role, code, place)."""
     meets = hood.groupBy("key").agg(*[F.count_if(F.col("role") == r).alias(f"n{r}") for r in range(3)])
-    rows = materialize(hood.join(meets.where("n0 > 1 or (n1 > 0 and n2 > 0)").select("key"), "key"), "undecided")
+    # Written first, so that few keys are joined without a shuffle of all neighbourhoods.
+    meets = materialize(meets.where("n0 > 1 or (n1 > 0 and n2 > 0)").select("key"), "shared-keys")
+    rows = materialize(hood.join(meets, "key"), "undecided")
     removed = None
     while True:
         stay = _met(rows, rows, "before").groupBy("code").agg(F.max(F.coalesce(F.col("before") < F.col("place"), F.lit(False))).alias("waits")).where("not waits")
@@ -202,6 +204,6 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     new_text = F.when(F.col("repeated").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text")
     return out.select(
         *[new_text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
-        F.coalesce(F.size(F.split(text, "\n", -1)) * text.isNotNull().cast("int"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("repeated") * F.col("repeated").isNotNull().cast("int"), F.lit(0)).alias("n_removed"),
     )
