@@ -18,6 +18,7 @@ from duecast.config import DEFAULT, DEFAULT_LABEL_MONTH, DEFAULT_SCORING_MONTH
 from duecast.functions.calendar import as_months, label_months, month_calendar as _calendar
 from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, PAYMENT_TYPE
 from duecast.operators import (
+    arrears,
     correlation,
     drift,
     encoding,
@@ -169,6 +170,11 @@ def reschedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.reschedule_conflicts(f.active, f.inst, f.events, f.months)
 
 
+def delinquency_episodes(spark: SparkSession, folder: str, as_of=date(2021, 4, 8)) -> DataFrame:
+    """Every spell in which a loan was in arrears, with its length, depth and end."""
+    return arrears.delinquency_episodes(Book.from_folder(spark, folder).raw("installments"), as_of)
+
+
 # ---------------------------------------------------------------- ledger features
 
 
