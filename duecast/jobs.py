@@ -611,13 +611,14 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
     A summary per month and segment is written beside the models.
     """
-    from duecast.plans import calibration, models, training
+    from duecast.plans import calibration, models, scoring, training
     from duecast.session import materialize
 
     book = Book.from_folder(spark, folder)
     root = _kept(spark, "calibration", *book.paths.values())
     bundle, _ = models.train_segment_models(training.training_set(spark, book, "2020-11-01", 3, f"{root}/training"))
-    scores = materialize(calibration.calibrated_scores(book, label_months("2021-02-01", 2), bundle), "calibrated-scores")
+    held_out = scoring.owing_loans(book, label_months("2021-02-01", 2), labelled=True)
+    scores = materialize(calibration.calibrated_scores(held_out, bundle, keep=("label",)), "calibrated-scores")
     calibration.calibration_summary(scores).write.mode("overwrite").parquet(f"{root}/summary")
     return scores
 
@@ -627,3 +628,42 @@ def tune_segment_models(spark: SparkSession, folder: str) -> DataFrame:
     from duecast.plans import models, tuning
 
     return tuning.tune_segments(training_set(spark, folder), models.candidate_grid(40))
+
+
+def collection_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch, how many loans will probably miss their 2021-04 installment and how much money that puts at risk."""
+    from duecast.plans import calibration, scoring
+
+    book = Book.from_folder(spark, folder)
+    scores = calibration.calibrated_scores(scoring.owing_loans(book, DEFAULT_SCORING_MONTH), _bundle(spark, folder))
+    return calibration.collection_outlook(scores, book.loans(), arrears.amounts_owed(book.installments(), DEFAULT_SCORING_MONTH))
+
+
+def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raises or lowers the log-odds of each loan scored for 2021-04."""
+    from duecast.plans import reasons, scoring
+
+    bundle = _bundle(spark, folder)
+    loans = scoring.owing_loans(Book.from_folder(spark, folder), DEFAULT_SCORING_MONTH)
+    return reasons.score_reasons(loans, training_set(spark, folder), bundle)
+
+
+def model_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Models of 2020-12 to 2021-02 against those of a month earlier, on 2021-03; the better ones are saved for scoring."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from duecast.plans import models, promotion, scoring, training
+    from duecast.session import materialize
+
+    book = Book.from_folder(spark, folder)
+    rows = training.training_set(spark, book, "2020-11-01", 4, _kept(spark, "training", *book.paths.values()))
+
+    def train(first: str):
+        months = label_months(first, 3)
+        return models.train_segment_models(rows.where(F.col("label_month").isin(months)))[0]
+
+    with ThreadPoolExecutor(2) as pool:
+        live, new = pool.map(train, ("2020-11-01", "2020-12-01"))
+    comparison = materialize(promotion.compare_models(scoring.owing_loans(book, "2021-03-01", labelled=True), live, new), "promotion")
+    promotion.save_promoted(spark, comparison, live, new, _kept(spark, "live-models", *book.paths.values()))
+    return comparison

@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.calendar import as_months
-from duecast.plans.features import Features
 from duecast.plans.models import ModelBundle
 from duecast.plans.scoring import default_scores
-from duecast.plans.training import feature_rows
-from duecast.session import materialize
-from duecast.sources.tables import Book
 
 KEY = ["loan_id", "label_month"]
 
@@ -27,19 +22,15 @@ def corrected_probability(score: Column, kept_missed: Column, kept_paid: Column)
     return F.when((kept_missed == 1) & (kept_paid == 1), score).otherwise(missed / (missed + paid))
 
 
-def calibrated_scores(book: Book, months, bundle: ModelBundle) -> DataFrame:
-    """Scores and corrected probabilities of the loans to score in past months, with the label that followed.
+def calibrated_scores(rows: DataFrame, bundle: ModelBundle, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scores and corrected probabilities of feature rows, with the columns named in `keep`.
 
-    Every such loan is scored: one with a category that the models don't know counts as having none.
+    Every loan is scored: one with a category that the models don't know counts as having none.
     """
-    f = Features(book, as_months(months), checkpoint=True)
-    rows = materialize(feature_rows(f, labelled=False, min_tenure=None).join(f.label_attach, KEY, "left"), "held-out-rows")
-    # Some tiers are spelled without the space.
-    rows = rows.withColumn("overdue_tier", F.regexp_replace("overdue_tier", ", *", ", "))
     share = lambda name: F.create_map(*[F.lit(x) for seg, m in bundle.models.items() for x in (seg, float(m.kept[name]))])[F.col("segment")]
-    scores = default_scores(rows, bundle, keep=("label",), check=False).withColumns({"kept_missed": share("missed"), "kept_paid": share("paid")})
+    scores = default_scores(rows, bundle, keep=keep, check=False).withColumns({"kept_missed": share("missed"), "kept_paid": share("paid")})
     probability = corrected_probability(F.col("probability"), F.col("kept_missed"), F.col("kept_paid"))
-    return scores.select(*KEY, "segment", F.col("probability").alias("score"), "kept_missed", "kept_paid", probability.alias("probability"), F.col("label").cast("int").alias("label"))
+    return scores.select(*KEY, "segment", F.col("probability").alias("score"), "kept_missed", "kept_paid", probability.alias("probability"), *keep)
 
 
 def calibration_summary(scores: DataFrame) -> DataFrame:
@@ -47,3 +38,16 @@ def calibration_summary(scores: DataFrame) -> DataFrame:
     return scores.groupBy("label_month", "segment").agg(
         F.count("*").alias("loans"), F.avg("score").alias("mean_score"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("missed_share")
     )
+
+
+def collection_outlook(scores: DataFrame, loans: DataFrame, owed: DataFrame) -> DataFrame:
+    """Per branch and month: loans, what they owe, how many will probably miss it and the amount at risk.
+
+    `scores` holds each loan's `probability`, `owed` the amount `due` of those that owe any.
+    """
+    rows = scores.join(loans.select("loan_id", "branch_code"), "loan_id").join(owed, "loan_id", "left")
+    due = F.coalesce("due", F.lit(0))
+    return rows.groupBy("branch_code", "label_month").agg(
+        F.count("*").alias("loans"), F.round(F.sum(due), 2).cast("double").alias("due_amount"),
+        F.sum("probability").alias("expected_missed"), F.sum(F.col("probability") * due.cast("double")).alias("amount_at_risk"),
+    )

@@ -195,8 +195,8 @@ def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[s
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     ratio = cfg.undersample_ratios.get(seg)
-    before = _label_counts(train) if ratio is not None else None
-    if ratio is not None:
+    before = _label_counts(train) if ratio is not None else {}
+    if len(before) > 1:  # with one label only, there is nothing to balance
         train = sampling.undersample(train, ratio, KEY, seed=seed)
     fit_rows = assemble(train, features).select("features", F.col("label").cast("double")).persist()
     # Build the cache before fitting: the learner reads its input several times and
@@ -207,7 +207,7 @@ def _fit_segment(seg: str, part: DataFrame, features: list[str], dropped: list[s
     finally:
         fit_rows.unpersist()
     seg_model = SegmentModel(seg, features, dropped, params, model)
-    if before:
+    if len(before) > 1:
         seg_model.kept = {name: after.get(label, 0) / before[label] if before.get(label) else 1.0 for name, label in (("missed", 1), ("paid", 0))}
     scored = seg_model.score(test).select("label", F.col("prediction").cast("int"))
     seg_model.report = [r.asDict() for r in evaluation.classification_report(scored).collect()]

@@ -169,6 +169,32 @@ def test_approximate_profile_is_near_the_exact_one(spark, book):
     assert all(abs(r.approx_distinct_loans - exact[r.month].loans) <= max(1, 0.05 * exact[r.month].loans) for r in rows)
 
 
+def test_better_models_are_promoted_with_their_vocabulary(spark, book, trained):
+    from duecast.plans import promotion
+    from duecast.plans.models import ModelBundle
+
+    out, live, _ = trained
+    fewer = spark.read.parquet(f"{out}/training").where("business_sector is null or business_sector != 'trade'")
+    new, _ = models.train_segment_models(fewer, params=dict(models.DEFAULT_PARAMS, maxIter=2))
+    rows = scoring.owing_loans(book, "2021-03-01", labelled=True)
+    comparison = promotion.compare_models(rows, live, new)
+    found = {r.segment: r for r in comparison.collect()}
+    scored = scoring.default_scores(rows, live, keep=("label",), check=False).collect()
+    for name, r in found.items():
+        part = [(s.label == 1, s.probability > 0.5) for s in scored if s.segment == name]
+        hits = sum(a and b for a, b in part)
+        assert (r.loans, r.missed) == (len(part), sum(a for a, _ in part)) and r.promoted == (r.new_f1 > r.live_f1)
+        assert r.live_f1 == pytest.approx(2 * hits / (sum(a for a, _ in part) + sum(b for _, b in part)) if hits else 0)
+
+    # Whichever way the comparison goes, one segment of each kind is saved here.
+    decided = spark.createDataFrame([("static", True), ("variable", False)], "segment string, promoted boolean")
+    promotion.save_promoted(spark, decided, live, new, f"{out}/live")
+    for name, source in (("static", new), ("variable", live), ("provision", live)):
+        saved = ModelBundle.load(spark, f"{out}/live/{name}")
+        assert saved.vocabulary == source.vocabulary and saved.models[name].features == source.models[name].features
+    assert promotion.promoted_scores(rows, f"{out}/live", live.models).count() == rows.count()
+
+
 def test_candidate_grid_is_a_seeded_draw():
     a, b = models.candidate_grid(40, seed=1), models.candidate_grid(40, seed=1)
     assert a == b and len({tuple(sorted(c.items())) for c in a}) == 40
