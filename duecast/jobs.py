@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.config import DEFAULT, DEFAULT_LABEL_MONTH, DEFAULT_SCORING_MONTH
-from duecast.functions.calendar import as_months, label_months, month_calendar as _calendar
+from duecast.functions.calendar import add_months, as_months, label_months, month_calendar as _calendar
 from duecast.config import CATEGORICAL_COLUMNS, CORRELATION_MEASURES, PAYMENT_TYPE
 from duecast.operators import (
     arrears,
@@ -126,7 +126,8 @@ def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def maturity_flag(spark: SparkSession, folder: str) -> DataFrame:
     """is_mature for each active loan: no installment due on or after the label month."""
-    return _features(spark, folder).maturity
+    f = _features(spark, folder)
+    return schedule.maturity_flag(f.active, f.dues())
 
 
 def open_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,7 @@ def open_loans(spark: SparkSession, folder: str) -> DataFrame:
 def days_to_next_installment(spark: SparkSession, folder: str) -> DataFrame:
     """Days from the label month's start to the first installment due in it, with a missing flag."""
     f = _features(spark, folder)
-    return schedule.days_to_next_installment(f.active, f.inst_stats)
+    return schedule.days_to_next_installment(f.active, f.dues(add_months(f.months[-1], 1)))
 
 
 def early_payment_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,8 +355,6 @@ def segment_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cutoff_measures(f: Features) -> DataFrame:
     before = [m.replace(day=1) for m in f.months]
-    from duecast.functions.calendar import add_months
-
     return f.snap.where(F.col("month").isin([add_months(m, -1) for m in before]))
 
 

@@ -18,8 +18,8 @@ def eligible_products(loans: DataFrame, products: DataFrame) -> DataFrame:
     """Loans on non-seasonal products; product ids compared exactly.
 
     A large share of loans can sit on one product, so a shuffle join on
-    product_id would put that product in one task; the product list is
-    broadcast instead, once its size is checked.
+    product_id would put that product in one task. The product list is small,
+    so Spark broadcasts it by its size instead.
     """
     non_seasonal = products.where(F.col("is_seasonal") == F.lit(False)).select("product_id").distinct()
     return loans.select("loan_id", "product_id").join(

@@ -19,7 +19,6 @@ from duecast.functions.calendar import add_months, as_months, explode_months
 KEY = ["loan_id", "label_month"]
 
 
-
 def _month() -> Column:
     return F.col("label_month")
 

@@ -8,6 +8,7 @@ to every job and plan that needs it, so one plan reads each input once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import CATEGORICAL_COLUMNS, DEFAULT_LABEL_MONTH
 from duecast.functions.calendar import add_months, as_months
@@ -66,7 +67,18 @@ class Features:
 
     @property
     def inst_stats(self) -> DataFrame:
-        return self._get("inst_stats", lambda: schedule.installment_stats(self.inst, self.months))
+        """The whole schedule of the loans active in any of the months."""
+        loans = lambda: self.active.select("loan_id").distinct()
+        return self._get("inst_stats", lambda: schedule.installment_stats(self.inst.join(loans(), "loan_id", "left_semi"), self.months))
+
+    def dues(self, until=None) -> DataFrame:
+        """Statistics of the installments due from the first month on, and before `until`, of every loan.
+
+        They hold for what concerns such installments only; older ones are never read.
+        """
+        due = F.col("due_date")
+        rows = self.inst.where(due >= F.lit(self.months[0]))
+        return schedule.installment_stats(rows if until is None else rows.where(due < F.lit(until)), self.months)
 
     @property
     def ev_stats(self) -> DataFrame:
@@ -93,7 +105,7 @@ class Features:
         return self._get(
             "payment_label",
             lambda: labels.payment_label(
-                self.inst_stats, self.ev_stats, ledger.window_payments(
+                self.dues(add_months(self.months[-1], 1)), self.ev_stats, ledger.window_payments(
                     self.book.payments(self.months[0], add_months(self.months[-1], 1)), self.months
                 )
             ),

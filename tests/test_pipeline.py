@@ -91,6 +91,13 @@ def test_payment_windows_reach_the_scan(spark, book):
         assert re.search(r"txn_ts#\d+ >= 20", plan) and re.search(r"txn_ts#\d+ < 20", plan)
 
 
+def test_due_dates_reach_the_scan(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (jobs.maturity_flag, jobs.days_to_next_installment, jobs.payment_label):
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(due_date,2021-01-01\)", plan)
+
+
 def test_training_set_resumes_and_equals_stacked_months(spark, book):
     out = tempfile.mkdtemp(prefix="training-")
     one = training.training_set(spark, book, "2021-01-01", 1, out)
@@ -113,6 +120,20 @@ def trained(spark, book):
     return out, bundle, report
 
 
+def test_a_category_outside_the_sample_can_be_scored(spark, trained):
+    from duecast.operators.sampling import exact_sample
+
+    rows = spark.read.parquet(f"{trained[0]}/training")
+    size = rows.count() - 5
+    left_out = rows.join(exact_sample(rows, size, ["loan_id", "label_month"], 7), ["loan_id", "label_month"], "left_anti").first()
+    is_it = (F.col("loan_id") == left_out.loan_id) & (F.col("label_month") == left_out.label_month)
+    # A sector made up for this test.
+    rows = rows.withColumn("business_sector", F.when(is_it, "beekeeping").otherwise(F.col("business_sector")))
+    bundle, _ = models.train_segment_models(rows, params=dict(models.DEFAULT_PARAMS, maxIter=1), sample_size=size)
+    score = scoring.default_scores(rows.where(is_it), bundle).collect()
+    assert len(score) == 1 and 0 <= score[0].probability <= 1
+
+
 def test_models_report_and_reload(spark, book, trained):
     out, bundle, report = trained
     assert {r.segment for r in report.collect()} == {"provision", "variable", "static"}
