@@ -1,10 +1,16 @@
 """Physical-plan properties that keep the jobs cheap on large, skewed inputs."""
 
 import os
+import re
+from datetime import date
 
 import pytest
 
+from builders import M, events, installments, snapshots, transactions, utc
 from duecast import jobs
+from duecast.plans import training
+from duecast.sources import schemas
+from duecast.sources.tables import Book
 
 
 def plan(df) -> str:
@@ -69,3 +75,31 @@ def test_tier_reports_read_three_columns(spark, folder, name):
 
     schemas = re.findall(r"ReadSchema: struct<[^\n]*", plan(getattr(jobs, name)(spark, folder)))
     assert schemas and all("wallet" not in s and "principal" not in s for s in schemas)
+
+
+@pytest.fixture(scope="module")
+def small_book(spark, tmp_path_factory):
+    """One loan with two snapshots, two installments and a payment."""
+    root = str(tmp_path_factory.mktemp("book"))
+    loan = dict(loan_id="a", product_id="p", principal=1000.0, issued_at=utc(2020, 1, 1))
+    product = dict(product_id="p", is_seasonal=False)
+    one = lambda schema, row: spark.createDataFrame([tuple(row.get(n) for n in schema.fieldNames())], schema)
+    tables = {
+        "loan_snapshots": snapshots(spark, [dict(loan_id="a", month=date(2020, m, 1)) for m in (8, 12)]),
+        "installments": installments(spark, [dict(loan_id="a", due_date=date(2020, 12, 5), paid_date=date(2020, 12, 4)), dict(loan_id="a", due_date=date(2021, 1, 5))]),
+        "loan_transactions": transactions(spark, [dict(loan_id="a", txn_ts=utc(2020, 12, 4))]),
+        "reschedule_events": events(spark, [dict(loan_id="a", installment_id=1001, kind="postponed", event_date=date(2020, 12, 20))]),
+        "loans": one(schemas.TABLE_SCHEMAS["loans"], loan),
+        "products": one(schemas.TABLE_SCHEMAS["products"], product),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_training_rows_are_derived_without_large_joins(spark, small_book):
+    rows = training.training_month(Book.from_folder(spark, small_book), M)
+    # Only the two fills, of a few rows each, are joined to the loans.
+    assert len(re.findall(r"\bJoin ", rows._jdf.queryExecution().optimizedPlan().toString())) <= 3
+    (row,) = rows.collect()
+    assert (row.label, row.is_postponed_inst, row.paid_month_1, row.earlyinst_month, row.segment) == (1, 1, 100.0, 1, "static")
