@@ -9,7 +9,7 @@ import pytest
 from builders import M, events, installments, snapshots, transactions, utc
 from duecast import jobs
 from duecast.plans import training
-from duecast.sources import schemas
+from duecast.sources import panel, schemas
 from duecast.sources.tables import Book
 
 
@@ -103,3 +103,10 @@ def test_training_rows_are_derived_without_large_joins(spark, small_book):
     assert len(re.findall(r"\bJoin ", rows._jdf.queryExecution().optimizedPlan().toString())) <= 3
     (row,) = rows.collect()
     assert (row.label, row.is_postponed_inst, row.paid_month_1, row.earlyinst_month, row.segment) == (1, 1, 100.0, 1, "static")
+
+
+def test_balances_shuffle_installments_not_their_months(spark, small_book):
+    book = Book.from_folder(spark, small_book)
+    p = plan(panel.snapshot_panel(book.loans(), book.installments(), "2019-01-01", "2021-03-01"))
+    assert "Exchange hashpartitioning(loan_id" in p
+    assert not re.search(r"hashpartitioning\(loan_id#\d+L?, month#", p)
