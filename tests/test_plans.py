@@ -110,3 +110,7 @@ def test_balances_shuffle_installments_not_their_months(spark, small_book):
     p = plan(panel.snapshot_panel(book.loans(), book.installments(), "2019-01-01", "2021-03-01"))
     assert "Exchange hashpartitioning(loan_id" in p
     assert not re.search(r"hashpartitioning\(loan_id#\d+L?, month#", p)
+
+
+def test_rebalancing_reads_written_rows(spark, small_book):
+    assert "Join" not in plan(jobs.undersample(spark, small_book))
