@@ -8,7 +8,9 @@ import pytest
 
 from builders import M, events, installments, snapshots, transactions, utc
 from duecast import jobs
+from duecast.functions.keyed import side_by_side
 from duecast.plans import training
+from duecast.plans.features import Features
 from duecast.sources import panel, schemas
 from duecast.sources.tables import Book
 
@@ -114,3 +116,17 @@ def test_balances_shuffle_installments_not_their_months(spark, small_book):
 
 def test_rebalancing_reads_written_rows(spark, small_book):
     assert "Join" not in plan(jobs.undersample(spark, small_book))
+
+
+def test_loan_rows_take_one_join_for_all_statistics(spark, folder):
+    """Each joined frame is sorted or sent to every task, and held in memory together with the others."""
+    f = Features(Book.from_folder(spark, folder), M)
+    p = plan(f.loan_rows)
+    assert re.findall(r"(\w+Join) \[loan_id#\d+, label_month#\d+\], \[loan_id#\d+, label_month#\d+\], LeftOuter", p).count("SortMergeJoin") == 1
+    assert re.findall(r"(\w+Join) \[loan_id#\d+\], \[loan_id#\d+\], LeftOuter", p) == ["SortMergeJoin"]
+
+
+def test_side_by_side_keeps_every_key(spark):
+    frame = lambda rows, kind: spark.createDataFrame([(loan, M, *x) for loan, *x in rows], f"loan_id string, label_month date, {kind}")
+    out = side_by_side([frame([("a", 1, None), ("b", 2, "x")], "n int, t string"), frame([("b", 0.5), ("c", None)], "r double")])
+    assert sorted(tuple(r) for r in out.drop("label_month").collect()) == [("a", 1, None, None), ("b", 2, "x", 0.5), ("c", None, None, None)]
