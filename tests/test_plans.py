@@ -9,7 +9,7 @@ import pytest
 from builders import M, events, installments, snapshots, transactions, utc
 from duecast import jobs
 from duecast.functions.keyed import side_by_side
-from duecast.plans import training
+from duecast.plans import calibration, training
 from duecast.plans.features import Features
 from duecast.sources import panel, schemas
 from duecast.sources.tables import Book
@@ -130,3 +130,12 @@ def test_side_by_side_keeps_every_key(spark):
     frame = lambda rows, kind: spark.createDataFrame([(loan, M, *x) for loan, *x in rows], f"loan_id string, label_month date, {kind}")
     out = side_by_side([frame([("a", 1, None), ("b", 2, "x")], "n int, t string"), frame([("b", 0.5), ("c", None)], "r double")])
     assert sorted(tuple(r) for r in out.drop("label_month").collect()) == [("a", 1, None, None), ("b", 2, "x", 0.5), ("c", None, None, None)]
+
+
+def test_outlook_sends_no_loans_to_every_task(spark):
+    scores = spark.sql("SELECT * FROM VALUES ('a', DATE '2021-01-01', 0.5D), ('b', DATE '2021-01-01', 0.25D) AS t(loan_id, label_month, probability)")
+    loans = spark.sql("SELECT * FROM VALUES ('a', 'B1'), ('b', 'B1') AS t(loan_id, branch_code)")
+    owed = spark.sql("SELECT * FROM VALUES ('a', 100) AS t(loan_id, due)")
+    out = calibration.collection_outlook(scores, loans, owed)
+    assert "Broadcast" not in plan(out)
+    assert [tuple(r) for r in out.collect()] == [("B1", M, 2, 100.0, 0.75, 50.0)]
