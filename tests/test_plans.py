@@ -139,3 +139,9 @@ def test_outlook_sends_no_loans_to_every_task(spark):
     out = calibration.collection_outlook(scores, loans, owed)
     assert "Broadcast" not in plan(out)
     assert [tuple(r) for r in out.collect()] == [("B1", M, 2, 100.0, 0.75, 50.0)]
+
+
+def test_moved_installments_are_not_sent_to_every_task(spark, folder):
+    """They have few columns, but grow with the book."""
+    p = plan(Features(Book.from_folder(spark, folder), M).loan_rows)
+    assert "SortMergeJoin [installment_id#" in p and "BroadcastHashJoin [installment_id#" not in p
