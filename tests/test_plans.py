@@ -145,3 +145,11 @@ def test_moved_installments_are_not_sent_to_every_task(spark, folder):
     """They have few columns, but grow with the book."""
     p = plan(Features(Book.from_folder(spark, folder), M).loan_rows)
     assert "SortMergeJoin [installment_id#" in p and "BroadcastHashJoin [installment_id#" not in p
+
+
+@pytest.mark.parametrize("name", ["stats", "ev_stats", "gaps"])
+def test_statistics_shuffle_loans_not_their_months(spark, folder, name):
+    """Pairing rows with label months multiplies them, so a loan's rows come together before."""
+    p = plan(getattr(Features(Book.from_folder(spark, folder), ["2021-01-01", "2021-02-01"]), name))
+    assert "Exchange hashpartitioning(loan_id" in p
+    assert not re.search(r"Exchange hashpartitioning\([^)]*label_month#", p)
