@@ -18,7 +18,7 @@ from duecast.config import PAYMENT_TYPE
 from duecast.operators.ledger import monthly_payments
 from duecast.session import read_table, write_partitions
 from duecast.sources import schemas
-from duecast.sources.ingest import LEDGER_COLUMNS, clean_transactions
+from duecast.sources.ingest import LEDGER_COLUMNS, clean_transactions, judged_transactions
 
 
 def _months_of(df: DataFrame) -> list:
@@ -64,17 +64,12 @@ def ingest_transaction_stream(
     """Append each transaction of the arriving ledger files exactly once to the clean table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        good, bad = clean_transactions(batch)
-        good = good.persist()
+        rows = judged_transactions(batch).persist()
         try:
-            months = _months_of(good)
-            new = _new_rows(spark, good, table, months)
-            write_partitions(new, table, "value_month", mode="append")
+            for part, path in ((rows.where("reason is null").drop("reason"), table), (rows.where("reason is not null"), quarantine)):
+                write_partitions(_new_rows(spark, part, path, _months_of(part)), path, "value_month", mode="append")
         finally:
-            good.unpersist()
-        bad_months = _months_of(bad)
-        new_bad = _new_rows(spark, bad, quarantine, bad_months)
-        write_partitions(new_bad, quarantine, "value_month", mode="append")
+            rows.unpersist()
 
     run_stream(ledger_stream(spark, landing, max_files_per_trigger), upsert, checkpoint)
     return spark.read.parquet(table).select(*LEDGER_COLUMNS)
