@@ -56,3 +56,10 @@ def test_hot_loan_gaps_and_partial_aggregation(spark):
     assert abs(g.avg_time_betw_payments - sum(gaps) / len(gaps)) < 1e-9
     plan = ledger.monthly_payments(pays)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_loans_are_paired_with_months_in_small_parts(spark):
+    _, pays = _hot_ledger(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ledger.payment_gaps(pays, M).rdd.getNumPartitions() == parts
+    assert ledger.recent_months(ledger.monthly_payments(pays), M).rdd.getNumPartitions() == parts
