@@ -9,7 +9,8 @@ import pytest
 from builders import M, events, installments, snapshots, transactions, utc
 from duecast import jobs
 from duecast.functions.keyed import side_by_side
-from duecast.plans import calibration, training
+from duecast.operators.encoding import Vocabulary
+from duecast.plans import calibration, scoring, training
 from duecast.plans.features import Features
 from duecast.sources import panel, schemas
 from duecast.sources.tables import Book
@@ -153,3 +154,12 @@ def test_statistics_shuffle_loans_not_their_months(spark, folder, name):
     p = plan(getattr(Features(Book.from_folder(spark, folder), ["2021-01-01", "2021-02-01"]), name))
     assert "Exchange hashpartitioning(loan_id" in p
     assert not re.search(r"Exchange hashpartitioning\([^)]*label_month#", p)
+
+
+def test_tiers_without_a_space_are_scored(spark):
+    vocab = Vocabulary(["overdue_tier"], [], {"overdue_tier": ["(-1, 0]", "(7,30]", "(7, 30]", "(90, 120]"]})
+    tiers = ["(90,120]", "(90, 120]", "(7,30]", "(30,60]", None]
+    rows = spark.createDataFrame([(t,) for t in tiers], "overdue_tier string")
+    got = [r[0] for r in scoring.known_tiers(rows, vocab).collect()]
+    assert got == ["(90, 120]", "(90, 120]", "(7,30]", "(30,60]", None]
+    vocab.check(scoring.known_tiers(rows.where("overdue_tier <> '(30,60]'"), vocab))
